@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _local_ranks(group_cols):
@@ -54,7 +55,7 @@ def sequence_number(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ranged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id()))
-    schema = ranged.schema.add("_lrank", "long", False)
+    schema = StructType([*ranged.schema.fields, StructField("_lrank", LongType(), False)])
     local = ranged.mapInArrow(_local_ranks(group_cols), schema)
     counts = local.groupBy("_pid", *group_cols).agg(F.max("_lrank").alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

@@ -3,6 +3,10 @@ lineage cutting that respects the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +59,31 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+_SHIPPED_FLAG = "sensorlearn.package.shipped"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Sessions started with the package installed or on ``PYTHONPATH`` need
+    nothing; otherwise the package sources are zipped once per session and
+    added with ``addPyFile``, as ``spark-submit --py-files`` would."""
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(here)
+    on_path = any(os.path.abspath(p) == parent
+                  for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p)
+    if not on_path:
+        folder = tempfile.mkdtemp(prefix="sensorlearn-pkg-")
+        archive = os.path.join(folder, "sensorlearn.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for root, _, files in os.walk(here):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
