@@ -148,3 +148,17 @@ def encode_point(label: Column | str, features: Column | str) -> Column:
     features = F.col(features) if isinstance(features, str) else features
     body = F.array_join(F.transform(features, lambda x: x.cast("string")), ",")
     return F.concat(F.lit("("), label.cast("string"), F.lit(",["), body, F.lit("])"))
+
+
+def with_decoded_point(df, line: str = "line"):
+    """``df`` plus ``valid``, ``label`` and ``features`` of its text column.
+
+    The decoder runs inside a one-row generator, so it is evaluated once per
+    line: Catalyst cannot copy it into later filters or push those filters
+    below a repartition of the raw lines."""
+    return df.select("*", F.inline(F.array(decode_point(line))))
+
+
+def with_decoded_vector(df, line: str = "line"):
+    """``df`` plus ``valid`` and ``features`` of its vector text column."""
+    return df.select("*", F.inline(F.array(decode_vector(line))))

@@ -19,7 +19,7 @@ from .plans import experiment as ex
 from .plans import online as on
 from .plans import quality as qa
 from .plans import study as st
-from .session import checkpoint_dir, ensure_importable
+from .session import checkpoint_dir, ensure_importable, spread_small_input
 from .sources import datasets as ds
 from .sources import feeds as fd
 from .sources.sinks import read_report, write_report
@@ -28,9 +28,15 @@ from .streaming.replay import write_prediction_batches
 FEEDS = (("regression", "regression_feed"), ("class", "class_feed"), ("vector", "vector_feed"))
 
 
+LINE_TABLES = {"point_lines", "regression_feed", "class_feed", "vector_feed"}
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table; line tables are spread over all cores when their
+    files give fewer partitions than that."""
     ensure_importable(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if name in LINE_TABLES else df
 
 
 def _lines(spark, root):

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -87,3 +88,14 @@ def ensure_importable(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that was scanned into fewer partitions than the
+    session has cores (one unsplittable file, say) round-robin over all of
+    them.  An input that already has enough partitions is returned as it
+    is, so a large scan is never shuffled for this."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

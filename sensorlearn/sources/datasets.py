@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import decode_point
+from ..functions.text import with_decoded_point
 from ..operators.ranking import sequence_number
 
 PATH_PATTERN = r"^exp_([^/]+)/w_([0-9]+)/(pre_training|pre_test)/[^/]+$"
@@ -67,12 +67,8 @@ def scan_experiments(lines: DataFrame) -> DataFrame:
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """Every line with its dataset keys and its decoded point."""
-    return (with_dataset_keys(lines)
-            .withColumn("_p", decode_point("line"))
-            .select("line_id", "file_path", "line_no", "line", *FOLDER,
-                    F.col("_p.valid").alias("valid"),
-                    F.col("_p.label").alias("label"),
-                    F.col("_p.features").alias("features")))
+    keyed = with_dataset_keys(lines).select("line_id", "file_path", "line_no", "line", *FOLDER)
+    return with_decoded_point(keyed)
 
 
 def kept_points(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import clock_text
-from ..functions.text import all_finite, decode_point, decode_vector
+from ..functions.text import all_finite, with_decoded_point, with_decoded_vector
 
 STREAM_START = datetime(2025, 3, 3, 8, 0, 0, tzinfo=timezone.utc)
 BATCH_SECONDS = 2
@@ -74,11 +74,9 @@ def preexisting_files(feed: DataFrame, name: str, start: datetime = STREAM_START
 def decoded_feed(feed: DataFrame, start: datetime = STREAM_START,
                  seconds: int = BATCH_SECONDS) -> DataFrame:
     """Every feed line with its batch and decoded labeled point."""
-    return (with_batch(feed, start, seconds)
-            .withColumn("_p", decode_point("line"))
-            .select("line_id", "stream", "file_name", "modified", "line_no", "batch",
-                    F.col("_p.valid").alias("valid"), F.col("_p.label").alias("label"),
-                    F.col("_p.features").alias("features")))
+    base = with_batch(feed, start, seconds).select(
+        "line_id", "stream", "file_name", "modified", "line_no", "batch", "line")
+    return with_decoded_point(base).drop("line")
 
 
 def stream_labeled_points(feed: DataFrame) -> DataFrame:
@@ -88,15 +86,19 @@ def stream_labeled_points(feed: DataFrame) -> DataFrame:
 
 def decode_vectors(feed: DataFrame) -> DataFrame:
     """Training lines of a vector feed decoded as vectors, or invalid."""
-    train = feed.filter(F.col("stream") == "train").withColumn("_v", decode_vector("line"))
-    return train.select("line_id", F.col("_v.valid").alias("valid"),
-                        F.col("_v.features").alias("features"))
+    train = with_decoded_vector(feed.filter(F.col("stream") == "train").select("line_id", "line"))
+    return train.select("line_id", "valid", "features")
 
 
 def stream_vectors(feed: DataFrame) -> DataFrame:
     """Valid training vectors of a vector feed with their batch."""
-    train = with_batch(feed.filter(F.col("stream") == "train")).withColumn("_v", decode_vector("line"))
-    return train.filter("_v.valid").select("line_id", "batch", F.col("_v.features").alias("features"))
+    return _train_vectors(feed).filter("valid").select("line_id", "batch", "features")
+
+
+def _train_vectors(feed: DataFrame) -> DataFrame:
+    train = with_batch(feed.filter(F.col("stream") == "train")).select(
+        "line_id", "batch", "modified", "file_name", "line_no", "line")
+    return with_decoded_vector(train).drop("line")
 
 
 def class_label_check(feed: DataFrame) -> DataFrame:
@@ -123,11 +125,9 @@ def class_points(feed: DataFrame, features: int = CLASS_FEATURES) -> DataFrame:
 
 def vector_training_points(feed: DataFrame, dimension: int = VECTOR_DIMENSION) -> DataFrame:
     """Used k-means training vectors: valid with ``dimension`` finite values."""
-    train = with_batch(feed.filter(F.col("stream") == "train")).withColumn("_v", decode_vector("line"))
-    return (train.filter(F.col("_v.valid") & (F.size("_v.features") == dimension)
-                         & all_finite("_v.features"))
-            .select("line_id", "batch", "modified", "file_name", "line_no",
-                    F.col("_v.features").alias("features")))
+    return (_train_vectors(feed)
+            .filter(F.col("valid") & (F.size("features") == dimension) & all_finite("features"))
+            .select("line_id", "batch", "modified", "file_name", "line_no", "features"))
 
 
 def vector_test_points(feed: DataFrame, dimension: int = VECTOR_DIMENSION) -> DataFrame:
@@ -146,9 +146,9 @@ def usable_training_counts(regression: DataFrame, classes: DataFrame, vectors: D
         "batch", ((F.col("stream") == "train") & F.col("valid")
                   & (F.size("features") == CLASS_FEATURES)
                   & F.coalesce(F.col("label").isin(0.0, 1.0) & ~F.isnan("label"), F.lit(False))).alias("ok"))
-    vec = with_batch(vectors).withColumn("_v", decode_vector("line")).select(
-        "batch", ((F.col("stream") == "train") & F.col("_v.valid")
-                  & (F.size("_v.features") == VECTOR_DIMENSION)).alias("ok"))
+    vec = with_decoded_vector(with_batch(vectors).select("batch", "stream", "line")).select(
+        "batch", ((F.col("stream") == "train") & F.col("valid")
+                  & (F.size("features") == VECTOR_DIMENSION)).alias("ok"))
     parts = []
     for name, df in (("regression", reg), ("class", cls), ("vector", vec)):
         parts.append(df.groupBy("batch").agg(F.count_if(F.coalesce(F.col("ok"), F.lit(False))).alias("points"))
