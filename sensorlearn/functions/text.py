@@ -162,3 +162,117 @@ def with_decoded_point(df, line: str = "line"):
 def with_decoded_vector(df, line: str = "line"):
     """``df`` plus ``valid`` and ``features`` of its vector text column."""
     return df.select("*", F.inline(F.array(decode_vector(line))))
+
+
+# The same decoding in DuckDB SQL, used by the SQL statements of the jobs
+# that test against DuckDB.  ``{src}`` is a relation with a ``line`` column;
+# the result keeps its columns and adds ``valid``, ``label`` and ``features``.
+_DUCK_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN"
+_DUCK_DENSE = r"\(([^,\[\]() ]*), ?\[([^\[\]()]*)\]\)"
+_DUCK_SPARSE = r"\(([^,\[\]() ]*), ?\(([^,\[\]() ]*), ?\[([^\[\]()]*)\], ?\[([^\[\]()]*)\]\)\)"
+_DUCK_LEGACY = r"([^,\[\]() ]*),([^,\[\]()]*)"
+_DUCK_VDENSE = r"\[([^\[\]()]*)\]"
+_DUCK_VSPARSE = r"\(([^,\[\]() ]*), ?\[([^\[\]()]*)\], ?\[([^\[\]()]*)\]\)"
+
+DUCK_DECODE_POINTS_SQL = f"""
+SELECT * EXCLUDE (form, label_tok, body, size_tok, idx_body, val_body, btoks, itoks, vtoks,
+                  idx, vals, size, ok),
+       ok AS valid,
+       CASE WHEN ok THEN TRY_CAST(label_tok AS DOUBLE) END AS label,
+       CASE WHEN ok THEN
+         CASE WHEN form = 's'
+              THEN list_transform(range(size), lambda i: coalesce(vals[list_position(idx, i)], 0.0::DOUBLE))
+              ELSE list_transform(btoks, lambda t: TRY_CAST(t AS DOUBLE)) END
+       END AS features
+FROM (
+  SELECT *,
+    coalesce(form IS NOT NULL AND regexp_full_match(label_tok, '{_DUCK_NUMBER}') AND
+      CASE WHEN form IN ('d', 'l')
+           THEN body <> '' AND list_bool_and(list_transform(btoks, lambda t: regexp_full_match(t, '{_DUCK_NUMBER}')))
+           ELSE regexp_full_match(size_tok, '[0-9]+') AND size >= 1
+                AND len(itoks) = len(vtoks)
+                AND coalesce(list_bool_and(list_transform(itoks, lambda t: regexp_full_match(t, '[0-9]+'))), true)
+                AND coalesce(list_bool_and(list_transform(vtoks, lambda t: regexp_full_match(t, '{_DUCK_NUMBER}'))), true)
+                AND idx = list_sort(list_distinct(idx))
+                AND coalesce(list_max(idx), -1) < size
+      END, false) AS ok
+  FROM (
+    SELECT *,
+      list_transform(itoks, lambda t: TRY_CAST(t AS BIGINT)) AS idx,
+      list_transform(vtoks, lambda t: TRY_CAST(t AS DOUBLE)) AS vals,
+      TRY_CAST(size_tok AS BIGINT) AS size
+    FROM (
+      SELECT *,
+        CASE form WHEN 'd' THEN string_split_regex(body, ', ?') WHEN 'l' THEN string_split(body, ' ') END AS btoks,
+        CASE WHEN idx_body <> '' THEN string_split_regex(idx_body, ', ?') ELSE []::VARCHAR[] END AS itoks,
+        CASE WHEN val_body <> '' THEN string_split_regex(val_body, ', ?') ELSE []::VARCHAR[] END AS vtoks
+      FROM (
+        SELECT *,
+          CASE form WHEN 'd' THEN regexp_extract(line, '{_DUCK_DENSE}', 1)
+                    WHEN 's' THEN regexp_extract(line, '{_DUCK_SPARSE}', 1)
+                    WHEN 'l' THEN regexp_extract(line, '{_DUCK_LEGACY}', 1) END AS label_tok,
+          CASE form WHEN 'd' THEN regexp_extract(line, '{_DUCK_DENSE}', 2)
+                    WHEN 'l' THEN regexp_extract(line, '{_DUCK_LEGACY}', 2) END AS body,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_SPARSE}', 2) END AS size_tok,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_SPARSE}', 3) END AS idx_body,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_SPARSE}', 4) END AS val_body
+        FROM (
+          SELECT *,
+            CASE WHEN regexp_full_match(line, '{_DUCK_DENSE}') THEN 'd'
+                 WHEN regexp_full_match(line, '{_DUCK_SPARSE}') THEN 's'
+                 WHEN regexp_full_match(line, '{_DUCK_LEGACY}') THEN 'l' END AS form
+          FROM ({{src}})
+        )
+      )
+    )
+  )
+)
+"""
+
+DUCK_DECODE_VECTORS_SQL = f"""
+SELECT * EXCLUDE (form, body, size_tok, idx_body, val_body, btoks, itoks, vtoks, idx, vals, size, ok),
+       ok AS valid,
+       CASE WHEN ok THEN
+         CASE WHEN form = 's'
+              THEN list_transform(range(size), lambda i: coalesce(vals[list_position(idx, i)], 0.0::DOUBLE))
+              ELSE list_transform(btoks, lambda t: TRY_CAST(t AS DOUBLE)) END
+       END AS features
+FROM (
+  SELECT *,
+    coalesce(form IS NOT NULL AND
+      CASE WHEN form = 'd'
+           THEN body <> '' AND list_bool_and(list_transform(btoks, lambda t: regexp_full_match(t, '{_DUCK_NUMBER}')))
+           ELSE regexp_full_match(size_tok, '[0-9]+') AND size >= 1
+                AND len(itoks) = len(vtoks)
+                AND coalesce(list_bool_and(list_transform(itoks, lambda t: regexp_full_match(t, '[0-9]+'))), true)
+                AND coalesce(list_bool_and(list_transform(vtoks, lambda t: regexp_full_match(t, '{_DUCK_NUMBER}'))), true)
+                AND idx = list_sort(list_distinct(idx))
+                AND coalesce(list_max(idx), -1) < size
+      END, false) AS ok
+  FROM (
+    SELECT *,
+      list_transform(itoks, lambda t: TRY_CAST(t AS BIGINT)) AS idx,
+      list_transform(vtoks, lambda t: TRY_CAST(t AS DOUBLE)) AS vals,
+      TRY_CAST(size_tok AS BIGINT) AS size
+    FROM (
+      SELECT *,
+        CASE WHEN form = 'd' THEN string_split_regex(body, ', ?') END AS btoks,
+        CASE WHEN idx_body <> '' THEN string_split_regex(idx_body, ', ?') ELSE []::VARCHAR[] END AS itoks,
+        CASE WHEN val_body <> '' THEN string_split_regex(val_body, ', ?') ELSE []::VARCHAR[] END AS vtoks
+      FROM (
+        SELECT *,
+          CASE form WHEN 'd' THEN regexp_extract(line, '{_DUCK_VDENSE}', 1) END AS body,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_VSPARSE}', 1) END AS size_tok,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_VSPARSE}', 2) END AS idx_body,
+          CASE form WHEN 's' THEN regexp_extract(line, '{_DUCK_VSPARSE}', 3) END AS val_body
+        FROM (
+          SELECT *,
+            CASE WHEN regexp_full_match(line, '{_DUCK_VDENSE}') THEN 'd'
+                 WHEN regexp_full_match(line, '{_DUCK_VSPARSE}') THEN 's' END AS form
+          FROM ({{src}})
+        )
+      )
+    )
+  )
+)
+"""

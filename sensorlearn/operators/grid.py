@@ -79,3 +79,23 @@ def matching_plans(datasets: DataFrame, plans: DataFrame) -> DataFrame:
     p = plans.select("plan_id", F.col("exp").alias("p_exp"), F.col("w").cast("int").alias("p_w"))
     cond = (expanded["m_exp"].eqNullSafe(p["p_exp"])) & (expanded["m_w"].eqNullSafe(p["p_w"]))
     return expanded.join(p, cond).select("exp", "w", "plan_id")
+
+
+# DuckDB SQL over ``study_plans`` stating the grid, in exact decimal steps.
+def _duck_dec(col: str) -> str:
+    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 28))"
+
+
+PARAMETER_GRID_SQL = f"""
+SELECT plan_id, i::INTEGER AS i, k::INTEGER AS k,
+       CAST(CAST({_duck_dec('step_from')} + k * {_duck_dec('step_by')} AS VARCHAR) AS DOUBLE) AS s,
+       batch_fraction AS b
+FROM (
+  SELECT *, unnest(range(0, CASE WHEN step_from > step_to THEN 0 WHEN step_by <= 0 THEN 1
+                                 ELSE CAST(floor((step_to - step_from) / step_by) AS BIGINT) + 2 END)) AS k
+  FROM (SELECT *, unnest(list_distinct(list_filter(iterations, lambda x: x IS NOT NULL))) AS i
+        FROM study_plans)
+)
+WHERE {_duck_dec('step_from')} + k * {_duck_dec('step_by')} <= {_duck_dec('step_to')}
+  AND (step_by > 0 OR k = 0)
+"""

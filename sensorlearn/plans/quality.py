@@ -9,6 +9,9 @@ from ..functions.errors import is_zero
 from ..functions.formatting import padded_label
 from ..functions.text import has_nan
 from ..sources.datasets import FOLDER, decoded_lines, quarantine_bad_lines, with_dataset_keys
+from ..sources.datasets import DECODED_LINES_SQL as _DECODED
+from ..sources.datasets import KEYED_LINES_SQL as _KEYED
+from ..sources.datasets import QUARANTINE_BAD_LINES_SQL as _QUARANTINE
 
 
 def dataset_profile(lines: DataFrame) -> DataFrame:
@@ -81,3 +84,38 @@ def window_labels(lines: DataFrame) -> DataFrame:
     ws = with_dataset_keys(lines).select("w").distinct()
     return ws.select(F.lit("window").alias("kind"), F.col("w").cast("long").alias("n"),
                      padded_label("w_", "w").alias("label"))
+
+
+# DuckDB SQL over the table ``point_lines`` stating what the reports return.
+
+DATASET_PROFILE_SQL = f"""
+SELECT exp, w, role, count(*) AS lines,
+       count(*) FILTER (WHERE valid AND len(features) = w) AS points,
+       count(*) - count(*) FILTER (WHERE valid AND len(features) = w) AS bad,
+       count(DISTINCT line) AS distinct_lines,
+       count(*) FILTER (WHERE valid AND len(features) = w AND label = 0) AS zero_labels,
+       count(*) FILTER (WHERE valid AND len(features) = w
+                        AND (isnan(label) OR list_bool_or(list_transform(features, lambda x: isnan(x))))) AS nan_points,
+       min(label) FILTER (WHERE valid AND len(features) = w AND NOT isnan(label)) AS label_min,
+       max(label) FILTER (WHERE valid AND len(features) = w AND NOT isnan(label)) AS label_max,
+       avg(label) FILTER (WHERE valid AND len(features) = w AND NOT isnan(label)) AS label_mean
+FROM ({_DECODED}) GROUP BY exp, w, role
+"""
+
+DIMENSION_MISMATCH_CHECK_SQL = f"""
+SELECT k.exp, k.w, k.role, count(*) AS mismatches, min(q.n_features) AS min_features,
+       max(q.n_features) AS max_features
+FROM ({_QUARANTINE}) q JOIN ({_KEYED}) k USING (line_id)
+WHERE q.reason = 'wrong_dimension' GROUP BY k.exp, k.w, k.role
+"""
+
+DUPLICATE_FILES_SQL = """
+WITH files AS (
+  SELECT file_path, list(line ORDER BY line_no) AS content, count(*) AS lines
+  FROM point_lines GROUP BY file_path),
+groups AS (
+  SELECT content, min(file_path) AS same_as, count(*) AS n FROM files GROUP BY content)
+SELECT f.file_path, g.same_as, f.lines
+FROM files f JOIN groups g ON f.content = g.content
+WHERE g.n > 1 AND f.file_path <> g.same_as
+"""

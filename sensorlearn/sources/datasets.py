@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import with_decoded_point
+from ..functions.text import DUCK_DECODE_POINTS_SQL as _DUCK_DECODE
 from ..operators.ranking import sequence_number
 
 PATH_PATTERN = r"^exp_([^/]+)/w_([0-9]+)/(pre_training|pre_test)/[^/]+$"
@@ -114,3 +115,39 @@ def first_test_points(points: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("line_id", "label", "features"), F.struct("file_path", "line_no"))
     return (test.groupBy(*DATASET).agg(first.alias("_f"))
             .select(*DATASET, "_f.line_id", "_f.label", "_f.features"))
+
+
+# DuckDB SQL over the table ``point_lines`` stating what the scans return.
+
+_DUCK_PATH = "'^exp_([^/]+)/w_([0-9]+)/(pre_training|pre_test)/[^/]+$'"
+KEYED_LINES_SQL = f"""
+SELECT *, regexp_extract(file_path, {_DUCK_PATH}, 1) AS exp,
+       TRY_CAST(regexp_extract(file_path, {_DUCK_PATH}, 2) AS INTEGER) AS w,
+       regexp_extract(file_path, {_DUCK_PATH}, 3) AS role
+FROM point_lines
+"""
+DECODED_LINES_SQL = _DUCK_DECODE.format(src=KEYED_LINES_SQL)
+
+SCAN_EXPERIMENTS_SQL = f"""
+SELECT exp, w, role, min(regexp_extract(file_path, '^([^/]+/[^/]+/[^/]+)/', 1)) AS folder,
+       count(DISTINCT file_path) AS files, count(*) AS lines
+FROM ({KEYED_LINES_SQL}) GROUP BY exp, w, role
+"""
+
+DECODE_LABELED_POINTS_SQL = f"SELECT line_id, valid, label, features FROM ({DECODED_LINES_SQL})"
+
+KEPT_POINTS_SQL = f"SELECT * FROM ({DECODED_LINES_SQL}) WHERE valid AND len(features) = w"
+
+SCAN_LABELED_POINTS_SQL = f"""
+SELECT line_id, exp, w, role, file_path, line_no,
+       row_number() OVER (PARTITION BY exp, w, role ORDER BY file_path, line_no) AS seq,
+       label, features
+FROM ({KEPT_POINTS_SQL})
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT line_id, file_path, line_no, line,
+       CASE WHEN valid THEN 'wrong_dimension' ELSE 'undecodable' END AS reason,
+       CASE WHEN valid THEN len(features)::INTEGER END AS n_features
+FROM ({DECODED_LINES_SQL}) WHERE NOT valid OR len(features) <> w
+"""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import clock_text
 from ..functions.text import all_finite, with_decoded_point, with_decoded_vector
+from ..functions.text import DUCK_DECODE_POINTS_SQL as _DUCK_POINTS
+from ..functions.text import DUCK_DECODE_VECTORS_SQL as _DUCK_VECTORS
 
 STREAM_START = datetime(2025, 3, 3, 8, 0, 0, tzinfo=timezone.utc)
 BATCH_SECONDS = 2
@@ -175,3 +177,76 @@ def elapsed_clock(feed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     ticks = spark.range(1, int(last or 0) + 1).withColumnRenamed("id", "batch")
     secs = (F.col("batch") - 1) * seconds
     return ticks.select("batch", secs.alias("seconds"), clock_text(secs).alias("time"))
+
+
+# DuckDB SQL over the feed tables stating what the feed jobs return.
+
+_START_US = start_micros()
+_DUCK_BATCH = (f"greatest(1, floor((epoch_us(modified) - {_START_US}) / {BATCH_SECONDS * 1_000_000}) + 1)"
+               "::BIGINT")
+_FEED_TABLES = (("regression", "regression_feed"), ("class", "class_feed"), ("vector", "vector_feed"))
+
+
+def _batched(table: str) -> str:
+    return f"SELECT *, {_DUCK_BATCH} AS batch FROM {table}"
+
+
+PAIRED_MICROBATCHES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS feed, batch,
+       count(DISTINCT file_name) FILTER (WHERE stream = 'train') AS train_files,
+       count(DISTINCT file_name) FILTER (WHERE stream = 'test') AS test_files,
+       count(*) FILTER (WHERE stream = 'train') AS train_lines,
+       count(*) FILTER (WHERE stream = 'test') AS test_lines
+FROM ({_batched(table)}) GROUP BY batch""" for name, table in _FEED_TABLES)
+
+PREEXISTING_FILES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS feed, stream, file_name, min(modified) AS modified, count(*) AS lines
+FROM {table} WHERE epoch_us(modified) < {_START_US} GROUP BY stream, file_name""" for name, table in _FEED_TABLES)
+
+ELAPSED_CLOCK_SQL = f"""
+SELECT batch, (batch - 1) * {BATCH_SECONDS} AS seconds,
+       printf('%02d:%02d:%02d', (((batch - 1) * {BATCH_SECONDS}) // 3600) % 24,
+              (((batch - 1) * {BATCH_SECONDS}) // 60) % 60, ((batch - 1) * {BATCH_SECONDS}) % 60) AS time
+FROM (SELECT unnest(range(1, max({_DUCK_BATCH}) + 1)) AS batch FROM regression_feed)
+"""
+
+_DECODED_REGRESSION = _DUCK_POINTS.format(src=_batched("regression_feed"))
+_DECODED_CLASS = _DUCK_POINTS.format(src=_batched("class_feed"))
+_DECODED_VECTOR_TRAIN = _DUCK_VECTORS.format(src=_batched("vector_feed") + " WHERE stream = 'train'")
+
+STREAM_LABELED_POINTS_SQL = f"""
+SELECT line_id, stream, batch, label, features FROM ({_DECODED_REGRESSION}) WHERE valid
+"""
+
+DECODE_VECTORS_SQL = f"SELECT line_id, valid, features FROM ({_DECODED_VECTOR_TRAIN})"
+
+STREAM_VECTORS_SQL = f"SELECT line_id, batch, features FROM ({_DECODED_VECTOR_TRAIN}) WHERE valid"
+
+CLASS_LABEL_CHECK_SQL = f"""
+SELECT line_id, file_name, line_no, label FROM ({_DECODED_CLASS})
+WHERE stream = 'train' AND valid AND (isnan(label) OR label NOT IN (0.0, 1.0))
+"""
+
+BATCH_POINT_COUNT_SQL = f"""
+SELECT 'regression' AS feed, batch,
+       count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {REGRESSION_FEATURES}) AS points
+FROM ({_DECODED_REGRESSION}) GROUP BY batch
+UNION ALL
+SELECT 'class' AS feed, batch,
+       count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {CLASS_FEATURES}
+                        AND NOT isnan(label) AND label IN (0.0, 1.0)) AS points
+FROM ({_DECODED_CLASS}) GROUP BY batch
+UNION ALL
+SELECT 'vector' AS feed, batch,
+       count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {VECTOR_DIMENSION}) AS points
+FROM ({_DUCK_VECTORS.format(src=_batched("vector_feed"))}) GROUP BY batch
+"""
+
+RUNNING_POINT_COUNT_SQL = f"""
+SELECT feed, batch,
+       coalesce(sum(points) OVER (PARTITION BY feed ORDER BY batch
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS before,
+       (coalesce(sum(points) OVER (PARTITION BY feed ORDER BY batch
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + points)::BIGINT AS after
+FROM ({BATCH_POINT_COUNT_SQL})
+"""
