@@ -139,6 +139,12 @@ def format_report(spark, root):
     return st.format_report(window_sweep_study(spark, root))
 
 
+def study_summary(spark, root):
+    """The window sweep under long column names: Alpha, Iteration, Windows,
+    Batch, Relative Error."""
+    return st.study_summary(window_sweep_study(spark, root))
+
+
 def csv_report_sink(spark, root, out_root=None):
     """Write the window sweep study as one ``;``-separated report and read
     it back."""
