@@ -10,7 +10,8 @@ Flow, with one pass over the training data for the whole study:
    training) points against the models of their dataset with a size-checked
    broadcast or a salted shuffle join, aggregating errors per grid point
    with partial aggregation;
-5. read the first test point of each dataset with a ``min_by`` aggregate.
+5. take the first test point's error in the same aggregation, as a
+   ``min_by`` over the input order.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.errors import absolute_error, is_finite, is_zero, relative_error
+from ..functions.errors import is_finite, is_zero, relative_error
 from ..functions.formatting import format_decimal
 from ..functions.text import has_nan
 from ..operators.grid import matching_plans, parameter_grid
 from ..operators.linear import fit_grid, predict
 from ..operators.scoring import join_models, keep
-from ..sources.datasets import DATASET, TEST, TRAIN, datasets, first_test_points, kept_points
+from ..sources.datasets import DATASET, TEST, TRAIN, datasets, kept_points
 from ..sources.sinks import write_partitioned_reports
 
 GRID_KEY = ["exp", "w", "plan_id", "i", "k"]
@@ -54,27 +55,33 @@ class Study:
 
     def scored(self, roles=(TEST,)) -> DataFrame:
         pts = self.points.filter(F.col("role").isin(*roles)).select(
-            "line_id", *DATASET, "role", F.col("label").alias("o"), "features")
+            "line_id", *DATASET, "role", "file_path", "line_no", F.col("label").alias("o"), "features")
         joined = join_models(pts, self.models(), DATASET)
         p = predict("weights", "intercept", "features")
         return (joined.withColumn("p", p)
                 .withColumn("re", relative_error("o", "p")))
 
     def errors(self, roles=(TEST,)) -> DataFrame:
-        """Per grid point and role: points, mre, zero labels and the mre
-        over non-zero labels."""
-        return self.scored(roles).groupBy(*GRID_KEY, "role").agg(
-            F.count(F.lit(1)).alias("points"),
-            F.avg("re").alias("mre"),
-            F.count_if(is_zero("o")).alias("zero_labels"),
-            F.avg(F.when(~is_zero("o"), F.col("re"))).alias("mre_nonzero"))
-
-    def first_errors(self) -> DataFrame:
-        first = first_test_points(self.points).select(
-            *DATASET, F.col("label").alias("o"), "features")
-        joined = join_models(first, self.models(), DATASET, point_id="exp")
-        p = predict("weights", "intercept", "features")
-        return joined.select(*GRID_KEY, relative_error("o", p).alias("re_1"))
+        """Per grid point and role: points, mre, the error of the first point
+        in input order (``re_1``), zero labels and the mre over non-zero
+        labels."""
+        nonzero = ~is_zero("o")
+        per_file = self.scored(roles).groupBy(*GRID_KEY, "role", "file_path").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("re").alias("re_sum"),
+            F.min_by("re", "line_no").alias("re_first"),
+            F.count_if(~nonzero).alias("zeros"),
+            F.sum(F.when(nonzero, F.col("re"))).alias("nz_sum"))
+        # Second level over one row per grid point and file: the per-point
+        # level above keeps fixed-width buffers, so it runs as a hash
+        # aggregation with map-side combine.
+        return per_file.groupBy(*GRID_KEY, "role").agg(
+            F.sum("n").alias("points"),
+            (F.sum("re_sum") / F.sum("n")).alias("mre"),
+            F.min_by("re_first", "file_path").alias("re_1"),
+            F.sum("zeros").alias("zero_labels"),
+            F.when(F.sum("n") > F.sum("zeros"),
+                   F.sum("nz_sum") / (F.sum("n") - F.sum("zeros"))).alias("mre_nonzero"))
 
 
 def window_sweep_study(lines: DataFrame, plans: DataFrame, study: Study | None = None) -> DataFrame:
@@ -84,9 +91,8 @@ def window_sweep_study(lines: DataFrame, plans: DataFrame, study: Study | None =
     study = study or Study(lines, plans)
     models = study.models().select("exp", "w", "plan_id", "b", "i", "k", "s")
     test = (study.errors((TEST,)).filter(F.col("role") == TEST)
-            .select(*GRID_KEY, "mre"))
+            .select(*GRID_KEY, "re_1", "mre"))
     return (models.join(test, GRID_KEY, "left")
-            .join(study.first_errors(), GRID_KEY, "left")
             .select("exp", "w", "plan_id", "b", "i", "k", "s", "re_1", "mre"))
 
 
@@ -187,9 +193,3 @@ def write_study_reports(sweep: DataFrame, root: str) -> None:
     ``b;w;i;s;re_1;mre``; rerunning replaces only the datasets written."""
     write_partitioned_reports(sweep.select("exp", "w", "b", "i", "s", "re_1", "mre"), root,
                               "paramStudy")
-
-
-def prediction_columns(joined: DataFrame) -> DataFrame:
-    p = predict("weights", "intercept", "features")
-    return joined.withColumn("p", p).withColumn("ae", absolute_error("o", "p")).withColumn(
-        "re", relative_error("o", "p"))
