@@ -103,8 +103,13 @@ def parameter_grid(spark, root):
     return grid(_plans(spark, root))
 
 
-def window_sweep_study(spark, root):
-    return st.window_sweep_study(_lines(spark, root), _plans(spark, root))
+def window_sweep_study(spark, root, out_root=None):
+    """The window sweep; with ``out_root`` it also writes one report per
+    dataset folder (header ``b;w;i;s;re_1;mre``), replacing earlier ones."""
+    sweep = st.window_sweep_study(_lines(spark, root), _plans(spark, root))
+    if out_root is not None:
+        st.write_study_reports(sweep, out_root)
+    return sweep
 
 
 def parameter_study(spark, root):

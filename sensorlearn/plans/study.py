@@ -191,5 +191,5 @@ def study_summary(sweep: DataFrame) -> DataFrame:
 def write_study_reports(sweep: DataFrame, root: str) -> None:
     """One ``;``-separated report per dataset folder with header
     ``b;w;i;s;re_1;mre``; rerunning replaces only the datasets written."""
-    write_partitioned_reports(sweep.select("exp", "w", "b", "i", "s", "re_1", "mre"), root,
+    write_partitioned_reports(sweep.select("exp", "b", "w", "i", "s", "re_1", "mre"), root,
                               "paramStudy")

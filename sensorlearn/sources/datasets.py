@@ -35,8 +35,7 @@ def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     made relative to ``root``.  Files are read whole by one task each, which
     keeps line numbers exact."""
     root = root.rstrip("/")
-    files = (spark.read.option("wholetext", True)
-             .text(f"{root}/exp_*/w_*/*/*")
+    files = (spark.read.text(f"{root}/exp_*/w_*/*/*", wholetext=True)
              .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value")))
     exploded = files.select(
         F.regexp_extract("abs_path", r"(exp_[^/]+/w_[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
