@@ -30,11 +30,14 @@ DEFAULT_CHUNK = 1024
 
 
 def descend(a: np.ndarray, iterations, steps, theta0: np.ndarray | None = None,
-            tol: float = TOLERANCE):
+            tol: float = TOLERANCE, with_peak: bool = False):
     """Run the schedule for many (i, s) pairs on one moment matrix ``a``.
 
     Returns ``(iterations_run, thetas)`` with ``thetas`` of shape
-    ``(len(pairs), d + 1)``, the last entry being the intercept."""
+    ``(len(pairs), d + 1)``, the last entry being the intercept.  With
+    ``with_peak`` it also returns the largest ``|θ_t|`` each run reached: a
+    run whose peak is far above its final size has amplified rounding on the
+    way, so its last digits depend on summation order."""
     iterations = np.asarray(iterations, dtype=np.int64)
     steps = np.asarray(steps, dtype=np.float64)
     dim = a.shape[0]
@@ -45,9 +48,10 @@ def descend(a: np.ndarray, iterations, steps, theta0: np.ndarray | None = None,
         theta0[d] = 1.0
     theta = np.tile(np.asarray(theta0, dtype=np.float64)[:, None], (1, count))
     runs = np.zeros(count, dtype=np.int64)
+    peak = np.linalg.norm(theta, axis=0)
     n = a[d, d]
     if count == 0 or n <= 0:
-        return runs, theta.T.copy()
+        return (runs, theta.T.copy(), peak) if with_peak else (runs, theta.T.copy())
     gram = a[: d + 1, : d + 1] / n
     zy = a[: d + 1, d + 1] / n
     active = iterations >= 1
@@ -61,11 +65,13 @@ def descend(a: np.ndarray, iterations, steps, theta0: np.ndarray | None = None,
             new = old - (steps[live] / np.sqrt(t))[None, :] * grad
             theta[:, live] = new
             runs[live] = t
+            size = np.linalg.norm(new, axis=0)
+            peak[live] = np.fmax(peak[live], size)
             if t >= 2:
                 diff = np.linalg.norm(new - old, axis=0)
-                done = diff < tol * np.maximum(np.linalg.norm(new, axis=0), 1.0)
+                done = diff < tol * np.maximum(size, 1.0)
                 active[live[done]] = False
-    return runs, theta.T.copy()
+    return (runs, theta.T.copy(), peak) if with_peak else (runs, theta.T.copy())
 
 
 def _fit_groups(keys, ids, tol):
@@ -187,3 +193,38 @@ def fit_sampled(points: DataFrame, datasets: DataFrame, keys: list[str], iterati
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields]
                        + ["iterations_run int", "intercept double", "weights array<double>"])
     return staged.groupBy(*keys).applyInPandas(_sampled_fit(keys, iterations, step, tol), schema)
+
+
+# DuckDB form of the same schedule, computed the direct way (a recursive
+# query with one per-point gradient pass per step), used as an independent
+# statement of what the fits return.  ``grid`` has the key columns, ``i``
+# and ``s``; ``train`` has the key columns, ``y`` and ``z = [x, 1]``.
+def duck_descent_sql(train: str, grid: str, keys: list[str], tol: float = TOLERANCE) -> str:
+    k = ", ".join(keys)
+    fk = ", ".join(f"f.{c}" for c in keys)
+    on = " AND ".join(f"tr.{c} = f.{c}" for c in ("exp", "w"))
+    return f"""
+fit_cnt AS (SELECT exp, w, count(*) AS n FROM ({train}) GROUP BY exp, w),
+fit({k}, i, s, t, theta, done) AS (
+  SELECT {k}, i, s, 0, list_append(list_transform(range(w), lambda j: 0.0::DOUBLE), 1.0::DOUBLE),
+         coalesce(fit_cnt.n, 0) = 0 OR i <= 0
+  FROM ({grid}) g LEFT JOIN fit_cnt USING (exp, w)
+  UNION ALL
+  SELECT {k}, i, s, t, theta_new,
+         t >= i OR (t >= 2 AND sqrt(list_sum(list_transform(list_zip(theta_new, theta_old),
+                                                            lambda p: (p[1] - p[2]) * (p[1] - p[2]))))
+                    < {tol} * greatest(sqrt(list_sum(list_transform(theta_new, lambda v: v * v))), 1.0))
+  FROM (
+    SELECT {k}, i, s, t, theta_old,
+           list_transform(list_zip(theta_old, grad), lambda p: p[1] - (s / sqrt(t)) * p[2]) AS theta_new
+    FROM (
+      SELECT {k}, i, s, t, theta_old, list(g ORDER BY j) AS grad FROM (
+        SELECT {fk}, f.i, f.s, f.t + 1 AS t, f.theta AS theta_old, j,
+               avg((list_dot_product(f.theta, tr.z) - tr.y) * tr.z[j + 1]) AS g
+        FROM fit f JOIN ({train}) tr ON {on},
+             (SELECT unnest(range(0, 100000)) AS j) jj
+        WHERE NOT f.done AND j <= f.w
+        GROUP BY {fk}, f.i, f.s, f.t, f.theta, j)
+      GROUP BY {k}, i, s, t, theta_old))
+),
+fitted AS (SELECT {k}, i, s, t::INTEGER AS iterations_run, theta FROM fit WHERE done)"""

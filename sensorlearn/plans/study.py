@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from ..functions.errors import is_finite, is_zero, relative_error
 from ..functions.formatting import format_decimal
 from ..functions.text import has_nan
-from ..operators.grid import matching_plans, parameter_grid
-from ..operators.linear import fit_grid, predict
+from ..operators.grid import PARAMETER_GRID_SQL, matching_plans, parameter_grid
+from ..operators.linear import duck_descent_sql, fit_grid, predict
 from ..operators.scoring import join_models, keep
-from ..sources.datasets import DATASET, TEST, TRAIN, datasets, kept_points
+from ..sources.datasets import DATASET, KEPT_POINTS_SQL, KEYED_LINES_SQL, TEST, TRAIN, datasets, kept_points
 from ..sources.sinks import write_partitioned_reports
 
 GRID_KEY = ["exp", "w", "plan_id", "i", "k"]
@@ -193,3 +193,34 @@ def write_study_reports(sweep: DataFrame, root: str) -> None:
     ``b;w;i;s;re_1;mre``; rerunning replaces only the datasets written."""
     write_partitioned_reports(sweep.select("exp", "b", "w", "i", "s", "re_1", "mre"), root,
                               "paramStudy")
+
+
+# DuckDB statement of the window sweep: the grid matched to every dataset,
+# each grid point fitted by the direct recurrence, then scored on the test
+# points (first point by input order, mean over all).
+_DUCK_TRAIN = (f"SELECT exp, w, label AS y, list_append(features, 1.0::DOUBLE) AS z "
+               f"FROM ({KEPT_POINTS_SQL}) WHERE role = 'pre_training'")
+_DUCK_GRID = f"""
+SELECT d.exp, d.w, g.plan_id, g.k, g.b, g.i, g.s
+FROM (SELECT DISTINCT exp, w FROM ({KEYED_LINES_SQL})) d
+JOIN study_plans p ON (p.exp IS NULL OR p.exp = d.exp) AND (p.w IS NULL OR p.w = d.w)
+JOIN ({PARAMETER_GRID_SQL}) g ON g.plan_id = p.plan_id"""
+
+WINDOW_SWEEP_STUDY_SQL = f"""
+WITH RECURSIVE
+{duck_descent_sql(_DUCK_TRAIN, _DUCK_GRID, ["exp", "w", "plan_id", "k", "b"])},
+scored AS (
+  SELECT m.exp, m.w, m.plan_id, m.i, m.k, te.o, te.file_path, te.line_no,
+         abs(te.o - list_dot_product(m.theta, te.z)) AS ae
+  FROM fitted m
+  JOIN (SELECT exp, w, label AS o, list_append(features, 1.0::DOUBLE) AS z, file_path, line_no
+        FROM ({KEPT_POINTS_SQL}) WHERE role = 'pre_test') te USING (exp, w)),
+errs AS (
+  SELECT exp, w, plan_id, i, k,
+         arg_min(re, (file_path, line_no)) AS re_1, avg(re) AS mre
+  FROM (SELECT *, CASE WHEN o <> 0 THEN ae / o WHEN isnan(ae) OR ae = 0 THEN 'NaN'::DOUBLE
+                       ELSE 'Infinity'::DOUBLE END AS re FROM scored)
+  GROUP BY exp, w, plan_id, i, k)
+SELECT m.exp, m.w, m.plan_id, m.b, m.i, m.k, m.s, e.re_1, e.mre
+FROM fitted m LEFT JOIN errs e USING (exp, w, plan_id, i, k)
+"""

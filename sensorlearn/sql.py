@@ -5,7 +5,9 @@ code of their jobs; this module only names them."""
 from __future__ import annotations
 
 from .operators.grid import PARAMETER_GRID_SQL
-from .plans.experiment import WIDEN_FEATURES_SQL
+from .plans.experiment import (FIRST_RELATIVE_ERROR_SQL, LINEAR_FIT_SQL, LINEAR_PREDICT_SQL,
+                               MEAN_RELATIVE_ERROR_SQL, OVERFITTING_CHECK_SQL, PREDICTION_REPORT_SQL,
+                               SINGLE_EXPERIMENT_SQL, WIDEN_FEATURES_SQL)
 from .plans.quality import DATASET_PROFILE_SQL, DIMENSION_MISMATCH_CHECK_SQL, DUPLICATE_FILES_SQL
 from .sources.datasets import (DECODE_LABELED_POINTS_SQL, QUARANTINE_BAD_LINES_SQL,
                                SCAN_EXPERIMENTS_SQL, SCAN_LABELED_POINTS_SQL)
@@ -24,6 +26,13 @@ def oracles() -> dict[str, str]:
         "dataset_profile": DATASET_PROFILE_SQL,
         "duplicate_files": DUPLICATE_FILES_SQL,
         "widen_features": WIDEN_FEATURES_SQL,
+        "linear_fit": LINEAR_FIT_SQL,
+        "linear_predict": LINEAR_PREDICT_SQL,
+        "prediction_report": PREDICTION_REPORT_SQL,
+        "mean_relative_error": MEAN_RELATIVE_ERROR_SQL,
+        "first_relative_error": FIRST_RELATIVE_ERROR_SQL,
+        "overfitting_check": OVERFITTING_CHECK_SQL,
+        "single_experiment": SINGLE_EXPERIMENT_SQL,
         "parameter_grid": PARAMETER_GRID_SQL,
         "paired_microbatches": PAIRED_MICROBATCHES_SQL,
         "preexisting_files": PREEXISTING_FILES_SQL,
