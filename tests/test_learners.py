@@ -165,3 +165,18 @@ def test_kmeans_weights_add_up_with_decay_one():
         c, w, counts, _ = km.local_update(c, w, x, 1.0)
         seen += len(x)
         assert w.sum() == pytest.approx(seen)
+
+
+def test_logistic_batch_descend_paths_agree(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(40, 3))
+    y = (x[:, 0] - x[:, 2] > 0).astype(float)
+    df = spark.createDataFrame([(float(a), [float(v) for v in b]) for a, b in zip(y, x)],
+                               "label double, features array<double>")
+    start = np.array([0.2, -0.1, 0.0])
+    one_task = lg.batch_descend(df, start)
+    per_step = lg.batch_descend(df, start, budget_rows=10)
+    assert one_task[1] == per_step[1] and one_task[2] == per_step[2] == 40
+    assert one_task[0] == pytest.approx(per_step[0], rel=1e-9)
+    empty = lg.batch_descend(df.limit(0), start)
+    assert empty[1] == 0 and list(empty[0]) == list(start)
