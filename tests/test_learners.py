@@ -180,3 +180,65 @@ def test_logistic_batch_descend_paths_agree(spark):
     assert one_task[0] == pytest.approx(per_step[0], rel=1e-9)
     empty = lg.batch_descend(df.limit(0), start)
     assert empty[1] == 0 and list(empty[0]) == list(start)
+
+
+def _points_df(spark, rng, n, w):
+    x = rng.normal(10, 3, size=(n, w))
+    y = x @ rng.normal(0.3, 0.1, w) + rng.normal(0, 0.5, n)
+    rows = [(i, "a", w, float(yy), [float(v) for v in xx]) for i, (xx, yy) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, "line_id long, exp string, w int, label double, features array<double>")
+
+
+def test_sampled_fit_full_fraction_is_the_full_fit(spark):
+    from sensorlearn.operators.linear import fit_sampled
+    pts = _points_df(spark, np.random.default_rng(21), 60, 3)
+    ds = pts.select("exp", "w").distinct()
+    got = fit_sampled(pts, ds, ["exp", "w"], 10, 1e-3, 1.0).first()
+    rows = pts.collect()
+    x = np.array([r.features for r in rows])
+    y = np.array([r.label for r in rows])
+    u = np.c_[x, np.ones(len(y)), y]
+    r, th = descend(u.T @ u, [10], [1e-3])
+    assert got.iterations_run == r[0]
+    assert list(got.weights) + [got.intercept] == pytest.approx(list(th[0]), rel=1e-9)
+
+
+def test_sampled_fit_matches_direct_descent_on_its_samples(spark):
+    from sensorlearn.operators.linear import fit_sampled, sampled_points
+    pts = _points_df(spark, np.random.default_rng(22), 80, 2)
+    ds = pts.select("exp", "w").distinct()
+    got = fit_sampled(pts, ds, ["exp", "w"], 8, 1e-3, 0.5, seed=7).first()
+    again = fit_sampled(pts, ds, ["exp", "w"], 8, 1e-3, 0.5, seed=7).first()
+    assert list(got.weights) == list(again.weights)
+    samples = {}
+    for r in sampled_points(pts, 8, 0.5, seed=7).collect():
+        samples.setdefault(r.t, []).append(r)
+    assert 0 < sum(len(v) for v in samples.values()) < 8 * 80
+    th = np.array([0.0, 0.0, 1.0])
+    runs = 0
+    for t in range(1, 9):
+        batch = samples.get(t, [])
+        if not batch:
+            continue
+        z = np.array([[*r.features, 1.0] for r in batch])
+        y = np.array([r.label for r in batch])
+        new = th - 1e-3 / np.sqrt(t) * ((z @ th - y)[:, None] * z).mean(axis=0)
+        runs = t
+        stop = t >= 2 and np.linalg.norm(new - th) < 1e-3 * max(np.linalg.norm(new), 1.0)
+        th = new
+        if stop:
+            break
+    assert got.iterations_run == runs
+    assert list(got.weights) + [got.intercept] == pytest.approx(list(th), rel=1e-9)
+
+
+def test_kmeans_init_is_seeded(spark):
+    a = km.random_centers(spark, 5, 4, 42).orderBy("cluster").collect()
+    b = km.random_centers(spark, 5, 4, 42).orderBy("cluster").collect()
+    c = km.random_centers(spark, 5, 4, 43).orderBy("cluster").collect()
+    assert [r.cluster for r in a] == [0, 1, 2, 3, 4]
+    assert all(len(r.center) == 4 and r.weight == 0.0 for r in a)
+    assert [r.center for r in a] == [r.center for r in b]
+    assert [r.center for r in a] != [r.center for r in c]
+    values = np.array([v for r in km.random_centers(spark, 500, 4, 1).collect() for v in r.center])
+    assert abs(values.mean()) < 0.1 and abs(values.std() - 1.0) < 0.1
