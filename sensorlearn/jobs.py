@@ -281,6 +281,10 @@ def online_error_by_batch(spark, root):
     return on.online_error_by_batch(online_linear_regression(spark, root))
 
 
+def online_linear_weight_drift(spark, root):
+    return on.online_linear_weight_drift(_linear(spark, root)[1])
+
+
 def csv_batch_sink(spark, root, out_root=None):
     """Write every batch of online predictions to ``pred_<batch>`` and read
     the files back."""
@@ -310,6 +314,10 @@ def logistic_accuracy_by_batch(spark, root):
     return on.logistic_accuracy_by_batch(online_logistic_regression(spark, root))
 
 
+def logistic_confusion_by_batch(spark, root):
+    return on.logistic_confusion_by_batch(online_logistic_regression(spark, root))
+
+
 def stream_preview(spark, root):
     feed, models = _logistic(spark, root)
     return on.stream_preview(on.online_logistic_regression(feed, models, with_order=True))
@@ -345,3 +353,8 @@ def center_drift_by_batch(spark, root):
 
 def kmeans_init(spark, root, k=5, seed=42):
     return on.kmeans_init(_feed(spark, root, "vector"), k, seed)
+
+
+def kmeans_inertia_by_batch(spark, root):
+    feed, models = _kmeans(spark, root)
+    return on.kmeans_inertia_by_batch(feed, models)

@@ -301,3 +301,46 @@ def kmeans_init(feed: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     top = lengths.orderBy(F.col("n").desc(), F.col("d")).first()
     dimension = int(top["d"]) if top is not None else VECTOR_DIMENSION
     return km.random_centers(feed.sparkSession, k, dimension, seed)
+
+
+# ------------------------------------------------------ model-quality views
+
+def online_linear_weight_drift(models: DataFrame) -> DataFrame:
+    """How far the online regression model moves in each batch: the
+    Euclidean norm of the weight change and the intercept change (0 for a
+    batch without training points)."""
+    diff = F.zip_with("weights", "weights_before", lambda a, b: (a - b) * (a - b))
+    return models.select(
+        "batch", "points",
+        F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("weight_drift"),
+        (F.col("intercept") - F.col("intercept_before")).alias("intercept_change"))
+
+
+def logistic_confusion_by_batch(scored: DataFrame) -> DataFrame:
+    """Per batch: true and false positives and negatives of the online
+    classifier over test points labeled 0 or 1, and how many test points
+    carry another label."""
+    pos, neg = F.col("label") == 1.0, F.col("label") == 0.0
+    said_pos, said_neg = F.col("class") == 1.0, F.col("class") == 0.0
+    return scored.groupBy("batch").agg(
+        F.count_if(pos & said_pos).alias("true_pos"),
+        F.count_if(neg & said_pos).alias("false_pos"),
+        F.count_if(neg & said_neg).alias("true_neg"),
+        F.count_if(pos & said_neg).alias("false_neg"),
+        F.count_if(~F.coalesce(pos | neg, F.lit(False))).alias("other_labels"))
+
+
+def kmeans_inertia_by_batch(feed: DataFrame, models: DataFrame, width: int = VECTOR_DIMENSION) -> DataFrame:
+    """Per batch: test points, the sum of squared distances to their
+    assigned centres after the batch (inertia) and its mean."""
+    centers = models.groupBy("batch").agg(
+        F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("_c")).select(
+        "batch", F.transform("_c", lambda e: e["center"]).alias("centers"))
+    test = vector_test_points(feed, width)
+    joined = join_models(test, centers, ["batch"], array_col="centers")
+    nearest_center = F.col("centers")[km.nearest(F.col("centers"), "features")]
+    sq = F.aggregate(F.zip_with(nearest_center, "features", lambda a, b: (a - b) * (a - b)),
+                     F.lit(0.0), lambda acc, v: acc + v)
+    return (joined.select("batch", sq.alias("sq")).groupBy("batch")
+            .agg(F.count(F.lit(1)).alias("test_points"), F.sum("sq").alias("inertia"),
+                 F.avg("sq").alias("mean_sq_distance")))

@@ -219,3 +219,50 @@ def test_logistic_and_kmeans_stream_equal_replay(spark, scratch):
     preview = on.stream_preview(scored).collect()
     assert {p.batch for p in preview} == {1, 2, 3, 4}
     assert all(p.rank <= 3 for p in preview)
+
+
+def test_model_quality_views(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    tests = {}
+    lid = 0
+    for b in (1, 2):
+        for i in range(6):
+            v = rng.normal(size=2) * 3
+            rows.append((lid, "train", f"train/{b}.txt", _t((b - 1) * 2 + 1), i,
+                         "[" + ",".join(repr(float(c)) for c in v) + "]"))
+            lid += 1
+        for i in range(3):
+            v = rng.normal(size=2)
+            tests.setdefault(b, []).append(v)
+            rows.append((lid, "test", f"test/{b}.txt", _t((b - 1) * 2 + 1), i, _dense(float(i), v)))
+            lid += 1
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    seeds = spark.createDataFrame([(0, [0.0, 0.0], 0.0), (1, [2.0, 2.0], 0.0)],
+                                  "cluster int, center array<double>, weight double")
+    models = on.online_kmeans_models(feed, seeds, width=2)
+    inertia = {r.batch: r for r in on.kmeans_inertia_by_batch(feed, models, width=2).collect()}
+    centers = {}
+    for r in models.collect():
+        centers.setdefault(r.batch, {})[r.cluster] = np.array(r.center)
+    for b in (1, 2):
+        cs = np.vstack([centers[b][0], centers[b][1]])
+        d = [min(((t - c) ** 2).sum() for c in cs) for t in tests[b]]
+        assert inertia[b].test_points == 3
+        assert inertia[b].inertia == pytest.approx(sum(d))
+
+    scored = spark.createDataFrame(
+        [(1, 1, 1.0, 1.0), (2, 1, 0.0, 1.0), (3, 1, 0.0, 0.0), (4, 1, 1.0, 0.0), (5, 1, 2.0, 0.0)],
+        "line_id long, batch long, label double, class double")
+    c = on.logistic_confusion_by_batch(scored).first()
+    assert (c.true_pos, c.false_pos, c.true_neg, c.false_neg, c.other_labels) == (1, 1, 1, 1, 1)
+
+
+def test_online_linear_weight_drift(spark):
+    models = spark.createDataFrame(
+        [(1, 3, [0.0, 0.0], [3.0, 4.0], 0.0, 1.5), (2, 0, [3.0, 4.0], [3.0, 4.0], 1.5, 1.5)],
+        "batch long, points long, weights_before array<double>, weights array<double>, "
+        "intercept_before double, intercept double")
+    got = {r.batch: r for r in on.online_linear_weight_drift(models).collect()}
+    assert got[1].weight_drift == 5.0 and got[1].intercept_change == 1.5
+    assert got[2].weight_drift == 0.0 and got[2].intercept_change == 0.0
