@@ -119,7 +119,11 @@ def fit_grid(points: DataFrame, grid: DataFrame, keys: list[str], ids: list[str]
                            F.col("s").cast("double").alias("s"))
     chunks = staged.groupBy(*keys, "_chunk").agg(
         F.first("w_dim").alias("w_dim"), F.collect_list(grid_struct).alias("_grid"))
-    joined = chunks.join(moments, keys, "left")
+    # Chunk rows are small in bytes but each carries a whole descent, so
+    # they are spread over all cores explicitly (adaptive execution would
+    # otherwise pack them into a few tasks by size).
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    joined = chunks.join(moments, keys, "left").repartition(parallelism, *keys, "_chunk")
     schema_fields = [grid.schema[k] for k in keys] + [grid.schema[c] for c in ids if c not in keys]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields]
                        + ["i int", "s double", "iterations_run int", "intercept double",

@@ -224,3 +224,10 @@ errs AS (
 SELECT m.exp, m.w, m.plan_id, m.b, m.i, m.k, m.s, e.re_1, e.mre
 FROM fitted m LEFT JOIN errs e USING (exp, w, plan_id, i, k)
 """
+
+# The study of one dataset and plan, in report layout (the default job
+# parameters: experiment lux, window 3, plan 101).
+PARAMETER_STUDY_SQL = f"""
+SELECT b, w, i, k, s, re_1, mre FROM ({WINDOW_SWEEP_STUDY_SQL})
+WHERE exp = 'lux' AND w = 3 AND plan_id = 101
+"""

@@ -8,6 +8,7 @@ from .operators.grid import PARAMETER_GRID_SQL
 from .plans.experiment import (FIRST_RELATIVE_ERROR_SQL, LINEAR_FIT_SQL, LINEAR_PREDICT_SQL,
                                MEAN_RELATIVE_ERROR_SQL, OVERFITTING_CHECK_SQL, PREDICTION_REPORT_SQL,
                                SINGLE_EXPERIMENT_SQL, WIDEN_FEATURES_SQL)
+from .plans.study import PARAMETER_STUDY_SQL
 from .plans.quality import DATASET_PROFILE_SQL, DIMENSION_MISMATCH_CHECK_SQL, DUPLICATE_FILES_SQL
 from .sources.datasets import (DECODE_LABELED_POINTS_SQL, QUARANTINE_BAD_LINES_SQL,
                                SCAN_EXPERIMENTS_SQL, SCAN_LABELED_POINTS_SQL)
@@ -34,6 +35,7 @@ def oracles() -> dict[str, str]:
         "overfitting_check": OVERFITTING_CHECK_SQL,
         "single_experiment": SINGLE_EXPERIMENT_SQL,
         "parameter_grid": PARAMETER_GRID_SQL,
+        "parameter_study": PARAMETER_STUDY_SQL,
         "paired_microbatches": PAIRED_MICROBATCHES_SQL,
         "preexisting_files": PREEXISTING_FILES_SQL,
         "elapsed_clock": ELAPSED_CLOCK_SQL,
