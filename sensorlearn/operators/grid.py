@@ -10,14 +10,15 @@ vectorised helper per plan row; the grid itself is produced by Spark.
 
 from __future__ import annotations
 
-from decimal import Decimal, getcontext
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-getcontext().prec = 60
+# Exact arithmetic on the decimal spellings of doubles.
+_EXACT = Context(prec=800)
 
 
 def _dec(x: float) -> Decimal:
@@ -38,15 +39,15 @@ def step_count(start: pd.Series, stop: pd.Series, by: pd.Series) -> pd.Series:
         elif st <= 0:
             out.append(1)
         else:
-            out.append(int((hi - lo) // st) + 1)
+            out.append(int(_EXACT.divide_int(_EXACT.subtract(hi, lo), st)) + 1)
     return pd.Series(out, dtype="int64")
 
 
 @F.pandas_udf(T.DoubleType())
 def step_value(start: pd.Series, by: pd.Series, k: pd.Series) -> pd.Series:
     """The double nearest to start + k * by, computed exactly."""
-    return pd.Series([float(_dec(a) + int(j) * _dec(c)) for a, c, j in zip(start, by, k)],
-                     dtype="float64")
+    return pd.Series([float(_EXACT.add(_dec(a), _EXACT.multiply(Decimal(int(j)), _dec(c))))
+                      for a, c, j in zip(start, by, k)], dtype="float64")
 
 
 def parameter_grid(plans: DataFrame) -> DataFrame:

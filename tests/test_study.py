@@ -299,3 +299,7 @@ def test_plain_decimal_format():
     assert plain_decimal(0.125, 2) == "0.12"
     assert plain_decimal(6.49e12, 5) == "6490000000000"
     assert plain_decimal(None, 5) is None
+    assert plain_decimal(1e300, 5) == "1" + "0" * 300
+    assert plain_decimal(6.49e25, 20) == "649" + "0" * 23
+    assert plain_decimal(-float("inf"), 5) == "-∞"
+    assert plain_decimal(5e-324, 20) == "0"
