@@ -64,3 +64,13 @@ def test_report_round_trip(spark, scratch):
     back = read_report(spark, path, df.schema).orderBy("b").collect()
     assert back[0].mre == float("inf") and back[0].s is None
     assert back[1].s == 1e-10 and back[1].mre != back[1].mre
+
+
+def test_command_line_runner(spark, data_root, scratch):
+    from sensorlearn.__main__ import job_names, main
+    assert "window_sweep_study" in job_names() and "table" not in job_names()
+    out = os.path.join(scratch, "scan")
+    assert main(["scan_experiments", os.path.join(data_root, "sf0.001"), out, "--format", "csv"]) == 0
+    back = spark.read.options(sep=";", header="true").csv(out)
+    assert back.columns == ["exp", "w", "role", "folder", "files", "lines"] and back.count() > 0
+    assert main(["no_such_job", "x", "y"]) == 2
