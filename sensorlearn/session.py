@@ -63,16 +63,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-_SHIPPED_FLAG = "sensorlearn.package.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Sessions started with the package installed or on ``PYTHONPATH`` need
-    nothing; otherwise the package sources are zipped once per session and
-    added with ``addPyFile``, as ``spark-submit --py-files`` would."""
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    nothing; otherwise the package sources are zipped once per application
+    and added with ``addPyFile``, as ``spark-submit --py-files`` would."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     here = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(here)
@@ -88,7 +89,7 @@ def ensure_importable(spark: SparkSession) -> None:
                         full = os.path.join(root, name)
                         zf.write(full, os.path.relpath(full, parent))
         spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    _SHIPPED.add(app)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
