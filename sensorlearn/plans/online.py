@@ -24,7 +24,7 @@ from ..functions.errors import absolute_error, relative_error
 from ..functions.formatting import clock_text, padded_label
 from ..operators import kmeans as km
 from ..operators import logistic as lg
-from ..operators.fold import ordered_fold
+from ..operators.fold import DEFAULT_BUDGET_ROWS, ordered_fold
 from ..operators.linear import descend, predict
 from ..operators.moments import packed_moments, unpack
 from ..operators.scoring import join_models
@@ -169,13 +169,15 @@ def logistic_spark_step(width: int, iterations: int, step: float):
 
 
 def online_logistic_models(feed: DataFrame, width: int = CLASS_FEATURES,
-                           iterations: int = lg.ITERATIONS, step: float = lg.STEP) -> DataFrame:
+                           iterations: int = lg.ITERATIONS, step: float = lg.STEP,
+                           budget_rows: int = DEFAULT_BUDGET_ROWS) -> DataFrame:
     """Weights after every batch of the class feed."""
     train = class_points(feed, width).filter("trainable").select("batch", "label", "features")
     return ordered_fold(train, feed_batches(feed), np.zeros(width),
                         logistic_step(width, iterations, step), LOGISTIC_SCHEMA,
                         lambda pdf: np.asarray(pdf["weights"].iloc[0], dtype=np.float64),
-                        spark_step=logistic_spark_step(width, iterations, step))
+                        spark_step=logistic_spark_step(width, iterations, step),
+                        budget_rows=budget_rows)
 
 
 def online_logistic_regression(feed: DataFrame, models: DataFrame, width: int = CLASS_FEATURES,
@@ -251,14 +253,15 @@ def _kmeans_state(pdf: pd.DataFrame):
 
 
 def online_kmeans_models(feed: DataFrame, seeds: DataFrame, width: int = VECTOR_DIMENSION,
-                         decay: float = km.DECAY) -> DataFrame:
+                         decay: float = km.DECAY, budget_rows: int = DEFAULT_BUDGET_ROWS) -> DataFrame:
     """Centres and weights after every batch of the vector feed."""
     start = seeds.orderBy("cluster").collect()
     init = (np.vstack([np.asarray(r["center"], dtype=np.float64) for r in start]),
             np.array([float(r["weight"]) for r in start]))
     train = vector_training_points(feed, width).select("batch", "features")
     return ordered_fold(train, feed_batches(feed), init, kmeans_step(width, decay),
-                        KMEANS_SCHEMA, _kmeans_state, spark_step=kmeans_spark_step(decay))
+                        KMEANS_SCHEMA, _kmeans_state, spark_step=kmeans_spark_step(decay),
+                        budget_rows=budget_rows)
 
 
 def online_kmeans_fit(models: DataFrame) -> DataFrame:
