@@ -26,6 +26,7 @@ def _t(seconds):
 
 
 def test_paired_microbatches_and_preexisting(spark):
+    # Feed rows made up for the test.
     rows = [
         (1, "train", "train/a.txt", _t(-600), 0, "(1.0,[1.0])"),
         (2, "train", "train/a.txt", _t(-600), 1, "bad"),

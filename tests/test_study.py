@@ -26,7 +26,8 @@ def _file(exp, w_label, role):
 
 
 def build_lines():
-    """Two experiments; window 2 has damaged, repeated, zero and NaN rows."""
+    """Three datasets made up for the test; they include damaged, repeated,
+    zero-label and NaN rows."""
     rng = np.random.default_rng(11)
     rows = []
     lid = 0

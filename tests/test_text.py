@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlearn.functions.text import decode_point, decode_vector, encode_point, with_decoded_point
 
+# Lines made up for the test, including deliberately damaged ones.
 POINTS = [
     ("(4.0,[1.0,2.0,3.0])", 4.0, [1.0, 2.0, 3.0]),
     ("4.0,1.0 2.0 3.0", 4.0, [1.0, 2.0, 3.0]),
