@@ -1,6 +1,7 @@
 """Decoding of labeled points and vectors."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,93 @@ def test_equal_texts_decode_equally_and_round_trip(spark):
     assert len(back) == 200
     for r in back:
         assert r.valid and r.label == r.y and list(r.features) == list(r.x)
+
+
+# An independent statement of the grammar with a regular expression per
+# token, to compare the decoder against on random, partly damaged lines.
+_NUM = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN")
+_DENSE = re.compile(r"\(([^,\[\]() ]*), ?\[([^\[\]()]*)\]\)")
+_SPARSE = re.compile(r"\(([^,\[\]() ]*), ?\(([^,\[\]() ]*), ?\[([^\[\]()]*)\], ?\[([^\[\]()]*)\]\)\)")
+_LEGACY = re.compile(r"([^,\[\]() ]*),([^,\[\]()]*)")
+
+
+def _nums(body, sep):
+    toks = re.split(sep, body)
+    if body == "" or not all(_NUM.fullmatch(t) for t in toks):
+        return None
+    return [float(t) for t in toks]
+
+
+def _reference(line):
+    m = _DENSE.fullmatch(line)
+    if m:
+        vals = _nums(m.group(2), ", ?")
+        return (_NUM.fullmatch(m.group(1)) is not None and vals is not None), vals
+    m = _SPARSE.fullmatch(line)
+    if m:
+        label, size, ib, vb = m.groups()
+        if not (_NUM.fullmatch(label) and re.fullmatch(r"[0-9]+", size) and int(size) >= 1):
+            return False, None
+        n = int(size)
+        if ib == "" and vb == "":
+            return True, [0.0] * n
+        it = re.split(", ?", ib) if ib else [""]
+        vals = _nums(vb, ", ?") if vb else None
+        if vals is None or ib == "" or not all(re.fullmatch(r"[0-9]+", t) for t in it):
+            return False, None
+        idx = [int(t) for t in it]
+        if len(idx) != len(vals) or idx != sorted(set(idx)) or max(idx) >= n or n > 2**31 - 1:
+            return False, None
+        dense = [0.0] * n
+        for i, v in zip(idx, vals):
+            dense[i] = v
+        return True, dense
+    m = _LEGACY.fullmatch(line)
+    if m:
+        vals = _nums(m.group(2), " ")
+        return (_NUM.fullmatch(m.group(1)) is not None and vals is not None), vals
+    return False, None
+
+
+def _random_line(rng):
+    def num():
+        pick = rng.random()
+        if pick < 0.1:
+            return "NaN"
+        body = rng.choice(["1", "23", "0", "4.5", ".5", "7.", "1e3", "2.5E-2", "9e+1"])
+        return rng.choice(["", "", "-", "+"]) + body
+    noise = ["", " ", "  ", ",", "+", "-NaN", "+NaN", "e", ".", "x", "N", "a", "\t", "1 ", " 1"]
+    n = rng.randint(1, 4)
+    vals = [num() for _ in range(n)]
+    form = rng.choice(["dense", "sparse", "legacy"])
+    if form == "dense":
+        line = "(" + num() + "," + rng.choice(["", " "]) + "[" + rng.choice([",", ", "]).join(vals) + "])"
+    elif form == "legacy":
+        line = num() + "," + " ".join(vals)
+    else:
+        size = rng.randint(1, 6)
+        idx = sorted(rng.sample(range(size + 1), min(n, size + 1)))
+        line = ("(" + num() + ",(" + str(size) + ",[" + ",".join(map(str, idx)) + "],["
+                + ",".join(vals[:len(idx)]) + "]))")
+    if rng.random() < 0.5:
+        pos = rng.randint(0, len(line))
+        line = line[:pos] + rng.choice(noise) + line[pos:]
+    return line
+
+
+def test_decoder_matches_grammar_on_random_lines(spark):
+    import random
+    rng = random.Random(17)
+    lines = sorted({_random_line(rng) for _ in range(4000)})
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r for r in with_decoded_point(df).collect()}
+    valid = 0
+    for line in lines:
+        ok, feats = _reference(line)
+        r = got[line]
+        assert r.valid == ok, repr(line)
+        if ok:
+            valid += 1
+            assert len(r.features) == len(feats), repr(line)
+            assert all(_same(a, b) for a, b in zip(r.features, feats)), repr(line)
+    assert 0.2 * len(lines) < valid < 0.9 * len(lines)
