@@ -24,6 +24,7 @@ from .sources import datasets as ds
 from .sources import feeds as fd
 from .sources.sinks import read_report, write_report
 from .streaming.replay import write_prediction_batches
+from .streaming.store import write_versions
 
 FEEDS = (("regression", "regression_feed"), ("class", "class_feed"), ("vector", "vector_feed"))
 
@@ -105,10 +106,13 @@ def parameter_grid(spark, root):
 
 def window_sweep_study(spark, root, out_root=None):
     """The window sweep; with ``out_root`` it also writes one report per
-    dataset folder (header ``b;w;i;s;re_1;mre``), replacing earlier ones."""
-    sweep = st.window_sweep_study(_lines(spark, root), _plans(spark, root))
+    dataset folder (header ``b;w;i;s;re_1;mre``), replacing earlier ones,
+    and the lines it set aside with their reason (``quarantine``)."""
+    lines = _lines(spark, root)
+    sweep = st.window_sweep_study(lines, _plans(spark, root))
     if out_root is not None:
         st.write_study_reports(sweep, out_root)
+        ds.quarantine_bad_lines(lines).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     return sweep
 
 
@@ -258,8 +262,13 @@ def _linear(spark, root):
     return feed, on.online_linear_models(feed)
 
 
-def online_linear_fit(spark, root):
-    return on.online_linear_fit(_linear(spark, root)[1])
+def online_linear_fit(spark, root, out_root=None):
+    """Model after every batch; with ``out_root`` also written as a
+    versioned model table (``models/version=<n>``)."""
+    fit = on.online_linear_fit(_linear(spark, root)[1])
+    if out_root is not None:
+        write_versions(fit, f"{out_root}/models")
+    return fit
 
 
 def online_linear_predict(spark, root):
@@ -267,9 +276,15 @@ def online_linear_predict(spark, root):
     return on.online_linear_predict(feed, models)
 
 
-def online_linear_regression(spark, root):
+def online_linear_regression(spark, root, out_root=None):
+    """Per-point predictions; with ``out_root`` also the versioned model
+    table and one ``pred_<batch>`` report folder per batch."""
     feed, models = _linear(spark, root)
-    return on.online_linear_regression(feed, models)
+    report = on.online_linear_regression(feed, models)
+    if out_root is not None:
+        write_versions(on.online_linear_fit(models), f"{out_root}/models")
+        write_prediction_batches(report, f"{out_root}/predictions")
+    return report
 
 
 def training_progress(spark, root):
@@ -301,8 +316,11 @@ def _logistic(spark, root):
     return feed, on.online_logistic_models(feed)
 
 
-def online_logistic_fit(spark, root):
-    return _logistic(spark, root)[1]
+def online_logistic_fit(spark, root, out_root=None):
+    models = _logistic(spark, root)[1]
+    if out_root is not None:
+        write_versions(models, f"{out_root}/models")
+    return models
 
 
 def online_logistic_regression(spark, root):
@@ -330,8 +348,11 @@ def _kmeans(spark, root):
     return feed, on.online_kmeans_models(feed, table(spark, root, "kmeans_seeds"))
 
 
-def online_kmeans_fit(spark, root):
-    return on.online_kmeans_fit(_kmeans(spark, root)[1])
+def online_kmeans_fit(spark, root, out_root=None):
+    fit = on.online_kmeans_fit(_kmeans(spark, root)[1])
+    if out_root is not None:
+        write_versions(fit, f"{out_root}/models")
+    return fit
 
 
 def online_kmeans(spark, root):

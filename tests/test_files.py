@@ -74,3 +74,23 @@ def test_command_line_runner(spark, data_root, scratch):
     back = spark.read.options(sep=";", header="true").csv(out)
     assert back.columns == ["exp", "w", "role", "folder", "files", "lines"] and back.count() > 0
     assert main(["no_such_job", "x", "y"]) == 2
+
+
+def test_jobs_write_their_side_outputs(spark, data_root, scratch):
+    from sensorlearn import jobs
+    from sensorlearn.streaming.store import ModelStore
+    folder = os.path.join(data_root, "sf0.001")
+    sweep = jobs.window_sweep_study(spark, folder, out_root=scratch)
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert set(bad.columns) >= {"line_id", "reason"} and sweep.count() > 0
+    assert glob.glob(f"{scratch}/paramStudy/exp_dir=*/w_dir=*/*.csv")
+    fit = jobs.online_kmeans_fit(spark, folder, out_root=f"{scratch}/km")
+    store = ModelStore(spark, f"{scratch}/km/models")
+    first = fit.agg(F.min("batch")).first()[0]
+    assert store.exists(first)
+    assert store.read(first).count() == 5
+    assert store.history().select("version").distinct().count() == fit.select("batch").distinct().count()
+    report = jobs.online_linear_regression(spark, folder, out_root=f"{scratch}/lin")
+    batches = {r.batch for r in report.select("batch").distinct().collect()}
+    folders = {int(p.rsplit("_", 1)[1]) for p in glob.glob(f"{scratch}/lin/predictions/pred_*")}
+    assert folders == batches
