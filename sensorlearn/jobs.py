@@ -249,6 +249,13 @@ def class_label_check(spark, root):
     return fd.class_label_check(_feed(spark, root, "class"))
 
 
+PARTITION_LABEL_SQL = f"""
+{qa.WINDOW_LABELS_SQL}
+UNION ALL
+{fd.BATCH_LABELS_SQL}
+"""
+
+
 def partition_label(spark, root):
     windows = qa.window_labels(_lines(spark, root))
     batches = on.batch_labels(online_linear_regression(spark, root))

@@ -119,3 +119,8 @@ SELECT f.file_path, g.same_as, f.lines
 FROM files f JOIN groups g ON f.content = g.content
 WHERE g.n > 1 AND f.file_path <> g.same_as
 """
+
+WINDOW_LABELS_SQL = f"""
+SELECT DISTINCT 'window' AS kind, w::BIGINT AS n, printf('w_%04d', w) AS label
+FROM ({_KEYED})
+"""

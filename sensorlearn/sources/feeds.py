@@ -250,3 +250,28 @@ SELECT feed, batch,
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + points)::BIGINT AS after
 FROM ({BATCH_POINT_COUNT_SQL})
 """
+
+_USED_REGRESSION = f"SELECT * FROM ({_DECODED_REGRESSION}) WHERE valid AND len(features) = {REGRESSION_FEATURES}"
+
+# Per batch: elapsed time, used training points in it and so far, and
+# whether a used test point arrived (the model plays no part in these).
+TRAINING_PROGRESS_SQL = f"""
+SELECT batch,
+       printf('%02d:%02d:%02d', (((batch - 1) * {BATCH_SECONDS}) // 3600) % 24,
+              (((batch - 1) * {BATCH_SECONDS}) // 60) % 60, ((batch - 1) * {BATCH_SECONDS}) % 60) AS time,
+       points,
+       sum(points) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS nlp,
+       test_ran
+FROM (
+  SELECT b.batch, coalesce(u.points, 0) AS points, coalesce(u.tests, 0) > 0 AS test_ran
+  FROM (SELECT DISTINCT batch FROM ({_batched("regression_feed")})) b
+  LEFT JOIN (SELECT batch, count(*) FILTER (WHERE stream = 'train') AS points,
+                    count(*) FILTER (WHERE stream = 'test') AS tests
+             FROM ({_USED_REGRESSION}) GROUP BY batch) u USING (batch))
+"""
+
+# Online prediction folders exist for the batches with a used test point.
+BATCH_LABELS_SQL = f"""
+SELECT DISTINCT 'batch' AS kind, batch AS n, printf('pred_%04d', batch) AS label
+FROM ({_USED_REGRESSION}) WHERE stream = 'test'
+"""

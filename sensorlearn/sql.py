@@ -9,10 +9,11 @@ from .plans.experiment import (FIRST_RELATIVE_ERROR_SQL, LINEAR_FIT_SQL, LINEAR_
                                MEAN_RELATIVE_ERROR_SQL, OVERFITTING_CHECK_SQL, PREDICTION_REPORT_SQL,
                                SINGLE_EXPERIMENT_SQL, WIDEN_FEATURES_SQL)
 from .plans.study import PARAMETER_STUDY_SQL
+from .jobs import PARTITION_LABEL_SQL
 from .plans.quality import DATASET_PROFILE_SQL, DIMENSION_MISMATCH_CHECK_SQL, DUPLICATE_FILES_SQL
 from .sources.datasets import (DECODE_LABELED_POINTS_SQL, QUARANTINE_BAD_LINES_SQL,
                                SCAN_EXPERIMENTS_SQL, SCAN_LABELED_POINTS_SQL)
-from .sources.feeds import (BATCH_POINT_COUNT_SQL, CLASS_LABEL_CHECK_SQL, DECODE_VECTORS_SQL,
+from .sources.feeds import (BATCH_POINT_COUNT_SQL, TRAINING_PROGRESS_SQL, CLASS_LABEL_CHECK_SQL, DECODE_VECTORS_SQL,
                             ELAPSED_CLOCK_SQL, PAIRED_MICROBATCHES_SQL, PREEXISTING_FILES_SQL,
                             RUNNING_POINT_COUNT_SQL, STREAM_LABELED_POINTS_SQL, STREAM_VECTORS_SQL)
 
@@ -45,4 +46,6 @@ def oracles() -> dict[str, str]:
         "class_label_check": CLASS_LABEL_CHECK_SQL,
         "batch_point_count": BATCH_POINT_COUNT_SQL,
         "running_point_count": RUNNING_POINT_COUNT_SQL,
+        "training_progress": TRAINING_PROGRESS_SQL,
+        "partition_label": PARTITION_LABEL_SQL,
     }
