@@ -28,9 +28,9 @@ from ..operators.fold import DEFAULT_BUDGET_ROWS, ordered_fold
 from ..operators.linear import descend, predict
 from ..operators.moments import packed_moments, unpack
 from ..operators.scoring import join_models
-from ..sources.feeds import (BATCH_SECONDS, CLASS_FEATURES, REGRESSION_FEATURES,
-                             VECTOR_DIMENSION, class_points, feed_batches, regression_points,
-                             vector_test_points, vector_training_points)
+from ..sources.feeds import (USED_REGRESSION_SQL, BATCH_SECONDS, CLASS_FEATURES, REGRESSION_FEATURES,
+                             VECTOR_DIMENSION, batched_sql, class_points, feed_batches,
+                             regression_points, vector_test_points, vector_training_points)
 
 LINEAR_ITERATIONS = 10
 LINEAR_STEP = 3e-10
@@ -347,3 +347,90 @@ def kmeans_inertia_by_batch(feed: DataFrame, models: DataFrame, width: int = VEC
     return (joined.select("batch", sq.alias("sq")).groupBy("batch")
             .agg(F.count(F.lit(1)).alias("test_points"), F.sum("sq").alias("inertia"),
                  F.avg("sq").alias("mean_sq_distance")))
+
+
+# DuckDB statements of the online regression, computed the direct way: a
+# recursive query with one row per gradient step, batch after batch, and a
+# per-point gradient at each step.
+
+_W = REGRESSION_FEATURES
+_W1 = REGRESSION_FEATURES + 1
+_BATCHED_REGRESSION = batched_sql("regression_feed")
+_DUCK_ONLINE_FOLD = f"""
+WITH RECURSIVE
+used AS ({USED_REGRESSION_SQL}),
+train AS (SELECT batch, label AS y, list_append(features, 1.0::DOUBLE) AS z FROM used WHERE stream = 'train'),
+seq AS (
+  SELECT b.batch, row_number() OVER (ORDER BY b.batch) AS idx, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT batch FROM ({_BATCHED_REGRESSION})) b
+  LEFT JOIN (SELECT batch, count(*) AS n FROM train GROUP BY batch) c USING (batch)),
+fold(idx, t, theta, model, nlp, runs, done_batch, done_points, before) AS (
+  SELECT 1::BIGINT, 0, NULL::DOUBLE[], list_transform(range({_W1}), lambda j: 0.0::DOUBLE), 0::BIGINT, 0,
+         NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE[]
+  UNION ALL
+  SELECT CASE WHEN finish THEN idx + 1 ELSE idx END,
+         CASE WHEN finish THEN 0 ELSE t + 1 END,
+         CASE WHEN finish THEN NULL ELSE new END,
+         CASE WHEN finish AND n > 0 THEN new ELSE model END,
+         CASE WHEN finish THEN nlp + n ELSE nlp END,
+         CASE WHEN finish THEN CASE WHEN n = 0 THEN 0 ELSE t + 1 END ELSE 0 END,
+         CASE WHEN finish THEN batch END,
+         CASE WHEN finish THEN n END,
+         CASE WHEN finish THEN model END
+  FROM (
+    SELECT *, n = 0 OR t + 1 >= {LINEAR_ITERATIONS}
+              OR (t + 1 >= 2 AND sqrt(list_sum(list_transform(list_zip(new, start), lambda p: (p[1] - p[2]) * (p[1] - p[2]))))
+                  < 0.001 * greatest(sqrt(list_sum(list_transform(new, lambda v: v * v))), 1.0)) AS finish
+    FROM (
+      SELECT *, CASE WHEN n = 0 THEN model
+                     ELSE list_transform(list_zip(start, grad), lambda p: p[1] - ({LINEAR_STEP} / sqrt(t + 1)) * p[2]) END AS new
+      FROM (
+        SELECT f.idx, f.t, f.theta, f.model, f.nlp, s.batch, s.n, st.start, list(g ORDER BY j) AS grad
+        FROM (
+          SELECT f.idx, f.t, f.theta, f.model, f.nlp, jj.j,
+                 avg((list_dot_product(CASE WHEN f.t = 0 THEN list_append(f.model[1:{_W}], 1.0::DOUBLE) ELSE f.theta END, tr.z)
+                      - tr.y) * tr.z[jj.j + 1]) AS g
+          FROM fold f JOIN seq s ON s.idx = f.idx
+          CROSS JOIN (SELECT unnest(range({_W1})) AS j) jj
+          LEFT JOIN train tr ON tr.batch = s.batch
+          GROUP BY f.idx, f.t, f.theta, f.model, f.nlp, jj.j) f
+        JOIN seq s ON s.idx = f.idx
+        CROSS JOIN (SELECT CASE WHEN f.t = 0 THEN list_append(f.model[1:{_W}], 1.0::DOUBLE) ELSE f.theta END AS start) st
+        GROUP BY f.idx, f.t, f.theta, f.model, f.nlp, s.batch, s.n, st.start)))
+)
+"""
+
+ONLINE_LINEAR_FIT_SQL = f"""{_DUCK_ONLINE_FOLD}
+SELECT done_batch AS batch, done_points AS points, nlp, runs::INTEGER AS iterations_run,
+       model[{_W1}] AS intercept, model[1:{_W}] AS weights
+FROM fold WHERE done_batch IS NOT NULL
+"""
+
+_DUCK_ONLINE_SCORED = f"""{_DUCK_ONLINE_FOLD},
+models AS (SELECT done_batch AS batch, nlp - done_points AS nlp_before, before FROM fold WHERE done_batch IS NOT NULL),
+scored AS (
+  SELECT u.line_id, u.batch, u.label AS o, u.features AS x, m.nlp_before,
+         list_dot_product(m.before, list_append(u.features, 1.0::DOUBLE)) AS p
+  FROM used u JOIN models m USING (batch) WHERE u.stream = 'test'),
+errs AS (
+  SELECT *, abs(o - p) AS ae,
+         CASE WHEN o <> 0 THEN abs(o - p) / o WHEN isnan(abs(o - p)) OR abs(o - p) = 0 THEN 'NaN'::DOUBLE
+              ELSE 'Infinity'::DOUBLE END AS re
+  FROM scored)"""
+
+ONLINE_LINEAR_PREDICT_SQL = f"""{_DUCK_ONLINE_SCORED}
+SELECT line_id, batch, o, p FROM errs
+"""
+
+ONLINE_LINEAR_REGRESSION_SQL = f"""{_DUCK_ONLINE_SCORED}
+SELECT line_id, batch, o, p, ae, re, nlp_before AS nlp,
+       printf('%02d:%02d:%02d', (((batch - 1) * {BATCH_SECONDS}) // 3600) % 24,
+              (((batch - 1) * {BATCH_SECONDS}) // 60) % 60, ((batch - 1) * {BATCH_SECONDS}) % 60) AS time,
+       {_W} AS features, {LINEAR_ITERATIONS} AS iter, {LINEAR_STEP} AS step, {LINEAR_FRACTION} AS batch_fraction, x
+FROM errs
+"""
+
+ONLINE_ERROR_BY_BATCH_SQL = f"""{_DUCK_ONLINE_SCORED}
+SELECT batch, count(*) AS test_points, first(nlp_before) AS nlp, avg(re) AS mre, avg(ae) AS mae
+FROM errs GROUP BY batch
+"""

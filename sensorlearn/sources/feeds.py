@@ -187,7 +187,7 @@ _DUCK_BATCH = (f"greatest(1, floor((epoch_us(modified) - {_START_US}) / {BATCH_S
 _FEED_TABLES = (("regression", "regression_feed"), ("class", "class_feed"), ("vector", "vector_feed"))
 
 
-def _batched(table: str) -> str:
+def batched_sql(table: str) -> str:
     return f"SELECT *, {_DUCK_BATCH} AS batch FROM {table}"
 
 
@@ -197,7 +197,7 @@ SELECT '{name}' AS feed, batch,
        count(DISTINCT file_name) FILTER (WHERE stream = 'test') AS test_files,
        count(*) FILTER (WHERE stream = 'train') AS train_lines,
        count(*) FILTER (WHERE stream = 'test') AS test_lines
-FROM ({_batched(table)}) GROUP BY batch""" for name, table in _FEED_TABLES)
+FROM ({batched_sql(table)}) GROUP BY batch""" for name, table in _FEED_TABLES)
 
 PREEXISTING_FILES_SQL = "\nUNION ALL\n".join(f"""
 SELECT '{name}' AS feed, stream, file_name, min(modified) AS modified, count(*) AS lines
@@ -210,9 +210,9 @@ SELECT batch, (batch - 1) * {BATCH_SECONDS} AS seconds,
 FROM (SELECT unnest(range(1, max({_DUCK_BATCH}) + 1)) AS batch FROM regression_feed)
 """
 
-_DECODED_REGRESSION = _DUCK_POINTS.format(src=_batched("regression_feed"))
-_DECODED_CLASS = _DUCK_POINTS.format(src=_batched("class_feed"))
-_DECODED_VECTOR_TRAIN = _DUCK_VECTORS.format(src=_batched("vector_feed") + " WHERE stream = 'train'")
+_DECODED_REGRESSION = _DUCK_POINTS.format(src=batched_sql("regression_feed"))
+_DECODED_CLASS = _DUCK_POINTS.format(src=batched_sql("class_feed"))
+_DECODED_VECTOR_TRAIN = _DUCK_VECTORS.format(src=batched_sql("vector_feed") + " WHERE stream = 'train'")
 
 STREAM_LABELED_POINTS_SQL = f"""
 SELECT line_id, stream, batch, label, features FROM ({_DECODED_REGRESSION}) WHERE valid
@@ -239,7 +239,7 @@ FROM ({_DECODED_CLASS}) GROUP BY batch
 UNION ALL
 SELECT 'vector' AS feed, batch,
        count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {VECTOR_DIMENSION}) AS points
-FROM ({_DUCK_VECTORS.format(src=_batched("vector_feed"))}) GROUP BY batch
+FROM ({_DUCK_VECTORS.format(src=batched_sql("vector_feed"))}) GROUP BY batch
 """
 
 RUNNING_POINT_COUNT_SQL = f"""
@@ -251,7 +251,7 @@ SELECT feed, batch,
 FROM ({BATCH_POINT_COUNT_SQL})
 """
 
-_USED_REGRESSION = f"SELECT * FROM ({_DECODED_REGRESSION}) WHERE valid AND len(features) = {REGRESSION_FEATURES}"
+USED_REGRESSION_SQL = f"SELECT * FROM ({_DECODED_REGRESSION}) WHERE valid AND len(features) = {REGRESSION_FEATURES}"
 
 # Per batch: elapsed time, used training points in it and so far, and
 # whether a used test point arrived (the model plays no part in these).
@@ -264,14 +264,14 @@ SELECT batch,
        test_ran
 FROM (
   SELECT b.batch, coalesce(u.points, 0) AS points, coalesce(u.tests, 0) > 0 AS test_ran
-  FROM (SELECT DISTINCT batch FROM ({_batched("regression_feed")})) b
+  FROM (SELECT DISTINCT batch FROM ({batched_sql("regression_feed")})) b
   LEFT JOIN (SELECT batch, count(*) FILTER (WHERE stream = 'train') AS points,
                     count(*) FILTER (WHERE stream = 'test') AS tests
-             FROM ({_USED_REGRESSION}) GROUP BY batch) u USING (batch))
+             FROM ({USED_REGRESSION_SQL}) GROUP BY batch) u USING (batch))
 """
 
 # Online prediction folders exist for the batches with a used test point.
 BATCH_LABELS_SQL = f"""
 SELECT DISTINCT 'batch' AS kind, batch AS n, printf('pred_%04d', batch) AS label
-FROM ({_USED_REGRESSION}) WHERE stream = 'test'
+FROM ({USED_REGRESSION_SQL}) WHERE stream = 'test'
 """

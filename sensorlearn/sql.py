@@ -10,6 +10,8 @@ from .plans.experiment import (FIRST_RELATIVE_ERROR_SQL, LINEAR_FIT_SQL, LINEAR_
                                SINGLE_EXPERIMENT_SQL, WIDEN_FEATURES_SQL)
 from .plans.study import PARAMETER_STUDY_SQL
 from .jobs import PARTITION_LABEL_SQL
+from .plans.online import (ONLINE_ERROR_BY_BATCH_SQL, ONLINE_LINEAR_FIT_SQL, ONLINE_LINEAR_PREDICT_SQL,
+                           ONLINE_LINEAR_REGRESSION_SQL)
 from .plans.quality import DATASET_PROFILE_SQL, DIMENSION_MISMATCH_CHECK_SQL, DUPLICATE_FILES_SQL
 from .sources.datasets import (DECODE_LABELED_POINTS_SQL, QUARANTINE_BAD_LINES_SQL,
                                SCAN_EXPERIMENTS_SQL, SCAN_LABELED_POINTS_SQL)
@@ -47,5 +49,9 @@ def oracles() -> dict[str, str]:
         "batch_point_count": BATCH_POINT_COUNT_SQL,
         "running_point_count": RUNNING_POINT_COUNT_SQL,
         "training_progress": TRAINING_PROGRESS_SQL,
+        "online_linear_fit": ONLINE_LINEAR_FIT_SQL,
+        "online_linear_predict": ONLINE_LINEAR_PREDICT_SQL,
+        "online_linear_regression": ONLINE_LINEAR_REGRESSION_SQL,
+        "online_error_by_batch": ONLINE_ERROR_BY_BATCH_SQL,
         "partition_label": PARTITION_LABEL_SQL,
     }
