@@ -39,10 +39,6 @@ LEGACY_POINT = rf"^({_TOKEN}),([^,\[\]()]*)\z"
 DENSE_VECTOR = rf"^\[({_LIST})\]\z"
 SPARSE_VECTOR = rf"^\(({_TOKEN}), ?\[({_LIST})\], ?\[({_LIST})\]\)\z"
 
-POINT_TYPE = "struct<valid:boolean,label:double,features:array<double>>"
-VECTOR_TYPE = "struct<valid:boolean,features:array<double>>"
-
-
 def _is_number(token: Column) -> Column:
     return token.rlike(NUMBER_TOKEN)
 

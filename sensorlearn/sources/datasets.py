@@ -23,11 +23,6 @@ DATASET = ["exp", "w"]
 FOLDER = ["exp", "w", "role"]
 
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """The line table stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """The line table of a folder tree ``<root>/exp_*/w_*/<role>/<files>``.
 
