@@ -124,6 +124,13 @@ def test_online_linear_stream_equals_replay(spark, scratch):
     assert first and all(r.p == 0.0 for r in first)
     files = sorted(os.listdir(f"{scratch}/out"))
     assert files == ["pred_0001", "pred_0002", "pred_0003", "pred_0004", "pred_0005"]
+    import glob
+    part = glob.glob(f"{scratch}/out/pred_0002/*.csv")
+    assert len(part) == 1
+    with open(part[0]) as fh:
+        assert fh.readline().strip() == "x_0;x_1;x_2;o;p;ae;re;nlp;time;features;iter;step;batch_fraction"
+        first = fh.readline().strip().split(";")
+    assert first[8] == "00:00:02" and first[9] == "3" and first[10] == "10"
 
 
 def _write_files_from(folder, batches, first, lid0):
