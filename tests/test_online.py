@@ -227,6 +227,14 @@ def test_logistic_and_kmeans_stream_equal_replay(spark, scratch):
     preview = on.stream_preview(scored).collect()
     assert {p.batch for p in preview} == {1, 2, 3, 4}
     assert all(p.rank <= 3 for p in preview)
+    import glob
+    for job in ("lg_out", "km_out"):
+        shown = glob.glob(f"{scratch}/{job}/preview/batch_*/*.csv")
+        assert len(shown) == 4
+        for path in shown:
+            with open(path) as fh:
+                rows = fh.read().strip().splitlines()
+            assert 1 < len(rows) <= 11
 
 
 def test_model_quality_views(spark):
