@@ -94,3 +94,19 @@ def test_jobs_write_their_side_outputs(spark, data_root, scratch):
     batches = {r.batch for r in report.select("batch").distinct().collect()}
     folders = {int(p.rsplit("_", 1)[1]) for p in glob.glob(f"{scratch}/lin/predictions/pred_*")}
     assert folders == batches
+
+
+def test_csv_report_sink_round_trip(spark, data_root, scratch):
+    from sensorlearn import jobs
+    folder = os.path.join(data_root, "sf0.001")
+    back = jobs.csv_report_sink(spark, folder, out_root=scratch)
+    assert len(glob.glob(f"{scratch}/window_sweep_study/*.csv")) == 1
+    sweep = jobs.window_sweep_study(spark, folder)
+    key = ["exp", "w", "plan_id", "i", "k"]
+    got = {tuple(r[c] for c in key): r for r in back.collect()}
+    want = {tuple(r[c] for c in key): r for r in sweep.collect()}
+    assert got.keys() == want.keys()
+    for k, r in want.items():
+        for c in ("s", "re_1", "mre"):
+            a, b = got[k][c], r[c]
+            assert (a is None and b is None) or a == b or (a != a and b != b), (k, c, a, b)
