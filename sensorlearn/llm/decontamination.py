@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents.
 
 A document is read in windows of an item's length.  A window's fingerprint is
-its SimHash: every 5-word shingle votes on 64 bits with its weight.  Items are
-looked up by Hamming distance in a multi-index: fingerprints are cut into four
-blocks of 16 bits, and two fingerprints within ``RADIUS`` bits differ by at
-most a quarter of that in one block, so trying all such variations of each
-block finds every item within the radius.  For those, the exact similarity of
-the weighted shingles decides.
+its SimHash: every 5-word shingle votes on 64 bits with its weight.  Items of that
+length are looked up by Hamming distance in a multi-index: fingerprints are cut
+into four blocks of 16 bits, and two fingerprints within ``RADIUS`` bits differ
+by at most a quarter of that in one block, so the items that are so near in one
+of the blocks include all within the radius.  For those, the exact similarity
+of the weighted shingles decides.
 
 Only windows that can pass are fingerprinted: a window similar enough shares
 most of its shingles with the items, which a running sum shows beforehand.
@@ -15,7 +15,6 @@ most of its shingles with the items, which a running sum shows beforehand.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,8 @@ from .words import pieces, shingles, word_hashes
 SHINGLE, SIMILAR, RADIUS, BLOCKS = 5, 0.8, 19, 4
 #: Words of benchmark items that are searched for in one pass over the documents.
 PASS_WORDS = 2_000_000
+#: Shingles of a document that are fingerprinted at a time.
+STRETCH = 20_000
 
 
 def votes(hashes: np.ndarray) -> np.ndarray:
@@ -58,21 +59,25 @@ class Items:
         self.known = np.unique(np.concatenate([s for s, _ in self.sets])) if self.sets else np.zeros(0, np.uint64)
         prints = [fingerprint((votes(s) * n[:, None]).sum(0)) for s, n in self.sets]
         self.prints = np.array(prints, np.uint64).reshape(-1)
-        flips = [sum(1 << b for b in bits) for r in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), r)]
-        self.near = np.array(flips, np.uint16)
-        blocks = self.prints.view(np.uint16).reshape(-1, BLOCKS)
-        self.order = np.argsort(blocks, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(blocks, self.order, axis=0)
-
-    def within(self, value: np.uint64) -> np.ndarray:
-        """Positions of all items whose fingerprints lie within the radius."""
-        found = []
-        for b, block in enumerate(np.array([value], np.uint64).view(np.uint16)):
-            tries = self.near ^ block
-            low, high = (np.searchsorted(self.sorted[:, b], tries, side=side) for side in ("left", "right"))
-            found += [self.order[i:j, b] for i, j in zip(low[low < high], high[low < high], strict=True)]
-        near = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        return near[np.bitwise_count(self.prints[near] ^ value) <= RADIUS]
+        self.index = {}
+        for length in np.unique(self.lengths):
+            items = np.flatnonzero(self.lengths == length)
+            blocks = self.prints[items].view(np.uint16).reshape(-1, BLOCKS)
+            self.index[int(length)] = items, [np.unique(blocks[:, b], return_inverse=True) for b in range(BLOCKS)]
+
+    def within(self, length: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a fingerprint and an item of ``length`` within the
+        radius, nearest first."""
+        items, blocks = self.index[length]
+        near = np.zeros((len(prints), len(items)), bool)
+        for b, (values, place) in enumerate(blocks):
+            own = prints.view(np.uint16).reshape(-1, BLOCKS)[:, b, None]
+            near |= (np.bitwise_count(own ^ values) <= RADIUS // BLOCKS)[:, place]
+        window, item = np.nonzero(near)
+        distance = np.bitwise_count(prints[window] ^ self.prints[items[item]])
+        order = np.argsort(distance, kind="stable")
+        order = order[distance[order] <= RADIUS]
+        return window[order], items[item[order]]
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity: shingles weigh as often as they occur."""
@@ -82,25 +87,29 @@ class Items:
         return float(both / (n.sum() + m.sum() - both))
 
     def search(self, grams: np.ndarray, hit: np.ndarray) -> dict[int, float]:
-        """Items found in a document, with the greatest similarity of a window."""
+        """Items found in a document, with the similarity of their nearest window."""
         found: dict[int, float] = {}
+        longest = int(self.lengths.max(initial=0))
+        for at in range(0, len(grams), STRETCH):
+            stretch = slice(at, at + STRETCH + longest)
+            if hit[stretch].any():
+                self.search_stretch(grams[stretch], hit[stretch], found)
+        return found
+
+    def search_stretch(self, grams: np.ndarray, hit: np.ndarray, found: dict[int, float]) -> None:
         shared = np.concatenate([[0], np.cumsum(hit)])
         sums = None
-        for length in np.unique(self.lengths):
+        for length in self.index:
             size = min(length, len(grams))
             starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILAR * length)
             if not len(starts):
                 continue
             if sums is None:
                 sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes(grams), axis=0, dtype=np.int32)])
-            prints = fingerprint(sums[starts + size] - sums[starts])
-            for value in np.unique(prints):
-                items = self.within(value)
-                for start in starts[prints == value] if len(items) else ():
-                    for item in items:
-                        if (s := self.similarity(item, grams[start:start + size])) >= SIMILAR:
-                            found[item] = max(s, found.get(item, 0.0))
-        return found
+            windows, items = self.within(length, fingerprint(sums[starts + size] - sums[starts]))
+            for window, item in zip(starts[windows], items, strict=True):
+                if item not in found and (s := self.similarity(item, grams[window:window + size])) >= SIMILAR:
+                    found[item] = s
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
