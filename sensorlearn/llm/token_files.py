@@ -11,6 +11,7 @@ file lies a small one with the ids and lengths of its documents.
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
@@ -39,6 +40,7 @@ class Encoder:
     again."""
 
     def __init__(self, path: str, end: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -47,17 +49,21 @@ class Encoder:
         made = json.loads(self.tokenizer.to_str())
         split = made["pre_tokenizer"] or {}
         self.by_piece = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not made["normalizer"]
-        self.whole = [re.escape(x["content"]) for x in made["added_tokens"]] + ["\0", r"\s \s"]
-        self.whole = re.compile("|".join(self.whole))
+        self.special = [x["content"] for x in made["added_tokens"]] + ["\0"]
         self.seen: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.kind).tobytes() for x in found]
 
+    def as_whole(self, text: str) -> bool:
+        """Whether a text must not be cut: for its special tokens or runs of white space."""
+        return (not self.by_piece or any(x in text for x in self.special)
+                or bool(re.search(r" \s", text) and re.search(r"\s \s", text)))
+
     def documents(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, with the end id, as bytes."""
-        whole = [not self.by_piece or bool(self.whole.search(t)) for t in texts]
+        whole = [self.as_whole(t) for t in texts]
         cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
         new = set(chain.from_iterable(cut)).difference(self.seen)
         if len(self.seen) + len(new) > KEPT:
