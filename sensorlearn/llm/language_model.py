@@ -101,12 +101,13 @@ def count_tables(training: DataFrame, parts: int) -> DataFrame:
 
 
 class Model:
-    """The parts of one round, ready for look-ups."""
+    """The parts of one round as a few large arrays, which are what is broadcast."""
 
     def __init__(self, rows: list[tuple], parts: int):
         words = sorted((part, keys, counts) for kind, part, keys, counts in rows if kind == "word")
         self.words = np.frombuffer(b"".join(k for _, k, _ in words), np.uint64)
-        self.counts = np.frombuffer(b"".join(c for _, _, c in words), np.int64)
+        counts = np.frombuffer(b"".join(c for _, _, c in words), np.int64)
+        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         filters = [(part, keys) for kind, part, keys, _ in rows if kind == "pair"]
         self.parts, self.size, self.begin = parts, np.zeros(parts, np.uint64), np.zeros(parts, np.uint64)
         at = 0
@@ -119,7 +120,7 @@ class Model:
         if not len(self.words):
             return np.zeros(len(words), np.int64)
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[place] == words, self.counts[place], 0)
+        return np.where(self.words[place] == words, self.counts[place], 0).astype(np.int64)
 
     def levels(self, pair: np.ndarray) -> np.ndarray:
         out, part = np.zeros(len(pair), np.uint8), part_of(pair, self.parts)
@@ -164,19 +165,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     found = None
     for k in range(rounds):
         rows = tables.filter(F.col("part") % rounds == k).select("kind", "part", "keys", "counts").toLocalIterator()
-        model = docs.sparkSession.sparkContext.broadcast([(r[0], r[1], bytes(r[2]), bytes(r[3])) for r in rows])
+        model = docs.sparkSession.sparkContext.broadcast(Model([(r[0], r[1], bytes(r[2]), bytes(r[3])) for r in rows], parts))
         if rounds == 1:
-            return one_round(docs, model, parts, total, distinct)
-        part = stored(look_up(numbered(docs), model, parts))
+            return one_round(docs, model, total, distinct)
+        part = stored(look_up(numbered(docs), model))
         found = part if found is None else found.unionByName(part)
     return joined_rounds(found, total, distinct)
 
 
-def one_round(docs: DataFrame, model, parts: int, total: int, distinct: int) -> DataFrame:
+def one_round(docs: DataFrame, model, total: int, distinct: int) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in SCORES.items())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Model(model.value, parts)
+        table = model.value
         for batch in batches:
             for at, words, starts in tokens(batch.column("text")):
                 before, pair = pairs(words, starts)
@@ -194,11 +195,11 @@ def one_round(docs: DataFrame, model, parts: int, total: int, distinct: int) ->
     return docs.mapInArrow(score, f"doc_id {kind}, held_out boolean, {schema}").withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def look_up(docs: DataFrame, model, parts: int) -> DataFrame:
+def look_up(docs: DataFrame, model) -> DataFrame:
     """Counts and levels of each text's tokens by the parts of one round, 0 for all others."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Model(model.value, parts)
+        table = model.value
         for batch in batches:
             for at, words, starts in tokens(batch.column("text")):
                 before, pair = pairs(words, starts)
