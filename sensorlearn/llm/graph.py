@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from .common import stored
 
 
+#: Links that one task handles.
+LINKS = 500_000
+
+
+def total(links: DataFrame) -> tuple:
+    """Number of links and a sum that changes with any of them."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each node of ``links`` (a, b: two numbers) with the smallest node that
     can be reached from it, as (node, component).
@@ -17,19 +26,20 @@ def components(links: DataFrame) -> DataFrame:
     large-star and small-star steps)."""
     low, high = F.least("a", "b"), F.greatest("a", "b")
     links = stored(links.select(high.alias("a"), low.alias("b")).filter("a > b").distinct())
-    state = None
-    while True:
+    state, now = None, total(links)
+    while now != state:
+        # So few links need few tasks: each shuffle leaves a file for every task on either side.
+        few = lambda df, tasks=now[0] // LINKS + 1: df.coalesce(tasks)
+        links = few(links)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.join(least, "a").filter("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        large = few(few(both.join(least, "a").filter("b > a")
+                        .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select("a", "b", "m")
-        links = stored(small.select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a > b")
-                       .unionByName(small.select("a", F.col("m").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        small = few(large.join(least, "a").select("a", "b", "m"))
+        links = stored(few(small.select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("link"))
+            .select("link.*").filter("a > b").distinct()))
+        state, now = now, total(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
