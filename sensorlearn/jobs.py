@@ -258,7 +258,8 @@ UNION ALL
 
 def partition_label(spark, root):
     windows = qa.window_labels(_lines(spark, root))
-    batches = on.batch_labels(online_linear_regression(spark, root))
+    points = fd.regression_points(_feed(spark, root, "regression"))
+    batches = on.batch_labels(points.filter(F.col("stream") == "test"))
     return windows.unionByName(batches)
 
 
@@ -295,8 +296,8 @@ def online_linear_regression(spark, root, out_root=None):
 
 
 def training_progress(spark, root):
-    feed, models = _linear(spark, root)
-    return on.training_progress(feed, models)
+    feed = _feed(spark, root, "regression")
+    return on.training_progress(feed, on.points_learned(feed))
 
 
 def online_error_by_batch(spark, root):

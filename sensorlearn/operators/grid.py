@@ -50,6 +50,10 @@ def step_value(start: pd.Series, by: pd.Series, k: pd.Series) -> pd.Series:
                       for a, c, j in zip(start, by, k)], dtype="float64")
 
 
+#: Steps in each range while a plan is spread over tasks.
+PIECES = (100_000_000, 10_000, 1)
+
+
 def parameter_grid(plans: DataFrame) -> DataFrame:
     """One row per plan, distinct iteration count ``i`` and step index
     ``k``: ``plan_id, i, k, s, b``."""
@@ -58,8 +62,13 @@ def parameter_grid(plans: DataFrame) -> DataFrame:
         F.array_distinct(F.filter("iterations", lambda x: x.isNotNull())).alias("_iters"),
         step_count("step_from", "step_to", "step_by").alias("_n"))
     steps = (counted.filter(F.col("_n") > 0)
-             .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)))
-             .withColumn("s", step_value("step_from", "step_by", "k")))
+             .withColumn("k", F.lit(0).cast("long")))
+    for size in PIECES:  # ranges of steps, cut finer each time, so that no array is long
+        steps = (steps.withColumn("k", F.explode(F.sequence("k", F.col("_n") - 1, F.lit(size).cast("long"))))
+                 .withColumn("_n", F.least("_n", F.col("k") + size)))
+        if size > 1:
+            steps = steps.repartition("plan_id", "k")
+    steps = (steps.withColumn("s", step_value("step_from", "step_by", "k")))
     return (steps.select("plan_id", F.explode("_iters").alias("i"), "k", "s", "b")
             .select("plan_id", F.col("i").cast("int"), F.col("k").cast("int"), "s", "b"))
 

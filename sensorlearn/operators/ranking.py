@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..session import materialize
+
 
 def _local_ranks(group_cols):
     def rank_batches(batches):
@@ -56,7 +58,8 @@ def sequence_number(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id()))
     schema = StructType([*ranged.schema.fields, StructField("_lrank", LongType(), False)])
-    local = ranged.mapInArrow(_local_ranks(group_cols), schema)
+    # Stored, because both uses below must see the same partitions.
+    local = materialize(ranged.mapInArrow(_local_ranks(group_cols), schema))
     counts = local.groupBy("_pid", *group_cols).agg(F.max("_lrank").alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)

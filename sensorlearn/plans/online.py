@@ -28,6 +28,7 @@ from ..operators.fold import DEFAULT_BUDGET_ROWS, ordered_fold
 from ..operators.linear import descend, predict
 from ..operators.moments import packed_moments, unpack
 from ..operators.scoring import join_models
+from ..session import materialize
 from ..sources.feeds import (USED_REGRESSION_SQL, BATCH_SECONDS, CLASS_FEATURES, REGRESSION_FEATURES,
                              VECTOR_DIMENSION, batched_sql, class_points, feed_batches,
                              regression_points, vector_test_points, vector_training_points)
@@ -43,6 +44,9 @@ LINEAR_SCHEMA = ("batch long, points long, nlp_before long, nlp long, iterations
 
 # ---------------------------------------------------------------- linear
 
+#: Batches for one task; each brings a matrix of second moments of some 34 kB.
+MOMENT_ROWS = 5_000
+
 def linear_step(iterations: int, step: float, width: int):
     def run(state, batch: int, pdf: pd.DataFrame):
         weights, intercept, nlp = state
@@ -74,10 +78,10 @@ def online_linear_models(feed: DataFrame, iterations: int = LINEAR_ITERATIONS,
                          step: float = LINEAR_STEP, width: int = REGRESSION_FEATURES) -> DataFrame:
     """Model before and after every batch of the feed (one row per batch)."""
     train = regression_points(feed, width).filter(F.col("stream") == "train")
-    moments = packed_moments(train, ["batch"])
+    moments = materialize(packed_moments(train, ["batch"]))
     init = (np.zeros(width), 0.0, 0)
     return ordered_fold(moments, feed_batches(feed), init, linear_step(iterations, step, width),
-                        LINEAR_SCHEMA, _linear_state)
+                        LINEAR_SCHEMA, _linear_state, budget_rows=MOMENT_ROWS)
 
 
 def online_linear_fit(models: DataFrame) -> DataFrame:
@@ -113,6 +117,15 @@ def online_linear_regression(feed: DataFrame, models: DataFrame,
         F.col("features").alias("x"))
 
 
+def points_learned(feed: DataFrame, width: int = REGRESSION_FEATURES) -> DataFrame:
+    """Training points of every batch, and up to and with it (``nlp``)."""
+    train = regression_points(feed, width).filter(F.col("stream") == "train").groupBy("batch").count()
+    so_far = Window.orderBy("batch")  # one row for each batch
+    points = F.coalesce("count", F.lit(0)).cast("long")
+    return (feed_batches(feed).join(train, "batch", "left").select("batch", points.alias("points"))
+            .withColumn("nlp", F.sum("points").over(so_far)))
+
+
 def training_progress(feed: DataFrame, models: DataFrame, width: int = REGRESSION_FEATURES) -> DataFrame:
     """Per batch: elapsed time, points learned in it and so far, and
     whether it had a test point."""

@@ -70,7 +70,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
                   .select("file_path", "same_as", "lines"))
     mine = lines.select("file_path", "line_no", "line").join(
         candidates.select("file_path", "same_as"), "file_path")
-    rep = lines.select(F.col("file_path").alias("same_as"), "line_no", F.col("line").alias("rep_line"))
+    rep = (lines.select(F.col("file_path").alias("same_as"), "line_no", F.col("line").alias("rep_line"))
+           .join(candidates.select("same_as"), "same_as", "left_semi"))
     matched = (mine.join(rep, ["same_as", "line_no"])
                .filter(F.col("line") == F.col("rep_line"))
                .groupBy("file_path").agg(F.count(F.lit(1)).alias("_matched")))

@@ -92,12 +92,16 @@ def ensure_importable(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+#: Inputs with fewer partitions than this, and than cores, are spread.
+FEW_PARTITIONS = 8
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that was scanned into fewer partitions than the
     session has cores (one unsplittable file, say) round-robin over all of
     them.  An input that already has enough partitions is returned as it
     is, so a large scan is never shuffled for this."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, FEW_PARTITIONS):
         return df.repartition(target)
     return df

@@ -165,9 +165,7 @@ def running_point_count(counts: DataFrame) -> DataFrame:
     over points."""
     w = Window.partitionBy("feed").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("points").over(w), F.lit(0)).cast("long")
-    return counts.select("feed", "batch", before.alias("before")).join(
-        counts.select("feed", "batch", "points"), ["feed", "batch"]).select(
-        "feed", "batch", "before", (F.col("before") + F.col("points")).alias("after"))
+    return counts.select("feed", "batch", before.alias("before"), (before + F.col("points")).alias("after"))
 
 
 def elapsed_clock(feed: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -71,3 +71,28 @@ def test_salted_join_equals_broadcast_join(spark):
         "line_id", "k", p.alias("p")).collect()
     assert sorted(small) == sorted(salted)
     assert len(salted) == 400 * 2 + 20
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    from sensorlearn.operators.ranking import sequence_number
+    df = spark.range(0, 20000, 1, 7).selectExpr("id % 3 as g", "id * 7919 % 20011 as o")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = sequence_number(df, ["g"], ["o"], partitions=16).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = {}
+    for g in range(3):
+        for n, o in enumerate(sorted(i * 7919 % 20011 for i in range(20000) if i % 3 == g), 1):
+            want[g, o] = n
+    assert {(r["g"], r["o"]): r["seq"] for r in ranks} == want
+
+
+def test_large_plans_expand_in_pieces(spark):
+    from pyspark.sql import functions as F
+
+    from sensorlearn.operators.grid import parameter_grid
+    plans = spark.createDataFrame([(1, None, None, [10, 10, None], 0.0, 0.25, 1e-6, 1.0)], "plan_id long, exp string, w int, "
+                                  "iterations array<int>, step_from double, step_to double, step_by double, batch_fraction double")
+    grid = parameter_grid(plans)
+    assert grid.agg(F.count("*"), F.countDistinct("k"), F.min("k"), F.max("k"), F.max("s")).first()[:] == (250001, 250001, 0, 250000, 0.25)
