@@ -5,8 +5,10 @@ shingles that either has.  Documents with equal sets are one from the start.  Th
 
 1. *Bringing together.*  Linked sets differ in few elements, for 9 of 10 in a
    nineteenth of their joint size.  A set is dealt out by hash into more parts
-   than that, so two linked sets agree on some whole part.  Documents that agree
-   on a part form clusters, which hold every link.
+   than that, so two linked sets agree on several whole parts.  A set can leave
+   out all but one of these, and leaves out the parts that most documents have:
+   they come from passages that unlike documents share.  Documents that agree on
+   one of the others form clusters, which hold every link.
 2. *Comparing.*  A cluster is compared in blocks of bounded size.  Shingles are
    hashed into 32 groups, and a document is the point of its group counts.  The
    points are packed into an R-tree; the smaller coordinates of a point and a
@@ -27,7 +29,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from .common import numbered, small, stored
 from .graph import components
@@ -65,27 +66,29 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
-def part_keys(own: np.ndarray, like: Likeness) -> np.ndarray:
-    """Hashes of the parts of a set; linked sets have one in common.
+def part_keys(own: np.ndarray, like: Likeness) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of the parts of a set, and how many of them it may leave out: linked
+    sets still have one in common if both leave out the last in the same order.
 
     Sets are compared by levels of size.  A set has parts for its own level, and
-    for the next one if a linked set may be there.  There are some parts more
-    than sets can differ in, so that as many empty ones can be left out."""
-    keys, size = [], len(own)
+    for the next one if a linked set may be there.  Sets of a level differ in
+    fewer parts than ``needed``; the spare ones are those to leave out, beginning
+    with empty ones."""
+    size = len(own)
     level = int(np.log(size) / np.log(1.5) + 1e-9)
     for at in (level, level + 1):
         low, high = int(np.ceil(1.5 ** at)), int(1.5 ** (at + 1))
         if at > level and size * like.of // like.shared < low:
             break
         needed = 2 * high * (like.of - like.shared) // like.whole + 1
-        spare = 2 + int(5 * needed * np.exp(-low / needed))
+        spare = 2 + needed // 4 + int(5 * needed * np.exp(-low / needed))
         parts = needed + spare
         place = (own % np.uint64(parts)).astype(np.int64)
         sums, counts = np.zeros(parts, np.uint64), np.bincount(place, minlength=parts)
         np.add.at(sums, place, mixed(own))
-        full = counts > 0 if (counts == 0).sum() <= spare else slice(None)
-        keys.append(mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(1000003) + np.uint64(at))[full])
-    return np.concatenate(keys)
+        keys = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(1000003) + np.uint64(at))
+        empty = int((counts == 0).sum())
+        yield (spare - empty, keys[counts > 0]) if empty <= spare else (spare, keys)
 
 
 class Tree:
@@ -138,9 +141,36 @@ def compare(docs: DataFrame, tasks: DataFrame, like: Likeness) -> DataFrame:
             .groupBy("task").applyInPandas(link, "a long, b long"))
 
 
-def all_links(docs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Links (a, b) that join all documents of ``sets`` (_row, keys) that belong together."""
-    keys = sets.select("_row", F.explode("keys").alias("key"))
+def lists(values: pa.Array, parts: list) -> pa.ListArray:
+    """``values`` cut into lists as long as ``parts``."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), values)
+
+
+def rare_keys(docs: DataFrame, like: Likeness) -> DataFrame:
+    """Keys (_row, key) that a document shares with others, without the most
+    common ones that it may leave out."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = [list(part_keys(own, like)) if len(own) else [] for own in shingle_sets(batch.column("text"), like.words)]
+            parts = [part for level in levels for part in level]
+            values = np.concatenate([np.zeros(0, np.int64), *(keys.view(np.int64) for _, keys in parts)])
+            found = pa.StructArray.from_arrays([pa.array([spare for spare, _ in parts], pa.int32()),
+                                                lists(pa.array(values), [keys for _, keys in parts])], ["spare", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), lists(found, levels)], ["_row", "levels"])
+
+    sets = docs.select("_row", "text").mapInArrow(describe, "_row long, levels array<struct<spare: int, keys: array<long>>>")
+    keys = sets.select("_row", F.posexplode("levels").alias("level", "parts")).select(
+        "_row", "level", "parts.spare", F.explode("parts.keys").alias("key"))
+    common = keys.withColumn("count", F.count("*").over(Window.partitionBy("key"))).filter("count > 1")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "key")), asc=False)
+    return (common.groupBy("_row", "level", "spare").agg(ordered.alias("keys")).filter(F.size("keys") > F.col("spare"))
+            .select("_row", F.explode(F.slice("keys", F.col("spare") + 1, F.size("keys"))).alias("own")).select("_row", "own.key"))
+
+
+def all_links(docs: DataFrame, rows: DataFrame, like: Likeness) -> DataFrame:
+    """Links (a, b) that join all documents of ``rows`` (_row) that belong together."""
+    keys = rare_keys(docs.join(small(rows), "_row", "left_semi"), like)
     first = F.min("_row").over(Window.partitionBy("key"))
     clusters = stored(components(keys.select(F.col("_row").alias("a"), first.alias("b")).filter("a > b")))
     size = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -177,33 +207,30 @@ def near_copies(docs: DataFrame, words: int, shared: int, of: int) -> DataFrame:
     id are documents of their own; an id of null is the largest."""
     like = Likeness(words, shared, of)
     docs = numbered(docs.select("doc_id", "text"))
-    schema = docs.select("_row", "doc_id").schema.add("n_shingles", "long").add("same", "binary").add("keys", ArrayType(LongType()))
+    schema = docs.select("_row", "doc_id").schema.add("n_shingles", "long").add("same", "binary")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, keys = [], [], []
+            sizes, same = [], []
             for own in shingle_sets(batch.column("text"), words):
                 sizes.append(len(own))
                 both = mixed(own), mixed(own ^ np.uint64(0x5851F42D4C957F2D))
                 same.append(np.array([len(own), *(x.sum(dtype=np.uint64) for x in both)], np.uint64).tobytes())
-                keys.append(part_keys(own, like).view(np.int64) if len(own) else np.zeros(0, np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), lists],
-                ["_row", "doc_id", "n_shingles", "same", "keys"])
+                [batch.column("_row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary())],
+                ["_row", "doc_id", "n_shingles", "same"])
 
     sets = stored(docs.mapInArrow(describe, schema))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     full = sets.filter("n_shingles > 0")
     firsts = full.groupBy("same").agg(F.min(order).alias("first"), F.min("_row").alias("_row"))
     firsts = stored(firsts)
-    links = all_links(docs, sets.join(firsts.select("_row"), "_row", "left_semi"), like)
+    links = all_links(docs, firsts.select("_row"), like)
     groups = firsts.join(components(links).withColumnRenamed("node", "_row"), "_row", "left") \
         .withColumn("component", F.coalesce("component", "_row"))
     least = groups.groupBy("component").agg(F.min("first").alias("least"))
     groups = groups.join(least, "component").select("same", "least")
-    return sets.drop("keys").join(groups, "same", "left").select(
+    return sets.join(groups, "same", "left").select(
         "_row", "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
         ((F.col("n_shingles") == 0) | (F.col("least._row") == F.col("_row"))).alias("first"))
