@@ -31,13 +31,21 @@ SEQUENCE = 1024
 BATCH = 512
 #: Pieces of text whose ids a worker keeps.
 KEPT = 600_000
+#: A line break between two characters, and an ASCII mark after an ASCII letter.
+BREAK = re.compile(r"\n(?=\S)(?<=\S\n)")
+MARK = re.compile(r"[!-/:-@\[-`{-~](?<=[A-Za-z].)")
+
+
+def pieces_of(text: str) -> list[str]:
+    """``text`` cut before single spaces, around single line breaks and between letters and marks."""
+    return MARK.sub("\0\\g<0>", BREAK.sub("\0\n\0", text).replace(" ", "\0 ")).split("\0")
 
 
 class Encoder:
     """Encodes texts with a tokenizer file, piece by piece where that gives the
     same ids: byte-level tokenizers never join what stands before a single
-    space with what follows, so that a piece seen before need not be encoded
-    again."""
+    space, at a line break or before a mark with what follows, so that a piece
+    seen before need not be encoded again."""
 
     def __init__(self, path: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
@@ -64,7 +72,7 @@ class Encoder:
     def documents(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, with the end id, as bytes."""
         whole = [self.as_whole(t) for t in texts]
-        cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
+        cut = [[] if w else pieces_of(t) for t, w in zip(texts, whole, strict=True)]
         new = set(chain.from_iterable(cut)).difference(self.seen)
         if len(self.seen) + len(new) > KEPT:
             self.seen.clear()

@@ -109,6 +109,16 @@ def test_filter_holds_all_levels():
     assert (found[:20000] >= levels).all() and (found[:20000] == levels).mean() > 0.97 and (found[20000:] == 0).mean() > 0.97
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    own = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    some = ["a", "The", "don't", "'s", "'", "x'S", "\u00e9", "a\u0301", "\u6f22", " ", " ", " ", "  ", "\n", "\n", "\n\n", "\r\n", "\t",
+            ".", ",", "...", "_", "-", "12", "\x0b", "\u00a0", "\u3000", "\x1c", "\x85", "<", "&&", "e.g."]
+    r = corpus.random.Random(3)
+    made = ["".join(r.choice(some) for _ in range(r.randrange(25))) for _ in range(20000)]
+    assert sum(map(own.as_whole, made)) < len(made) / 2
+    assert list(own.documents(made)) == [ids + own.end for ids in own.encode(made)]
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
