@@ -14,18 +14,21 @@ from sensorlearn.llm import common, decontamination, jobs, mixing, quality, simi
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    docs = common.numbered(docs)
     return common.without(docs, quality.judge_quality(docs).filter("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its 5-word shingles."""
+    docs = common.numbered(docs)
     return common.without(docs, similarity.near_copies(docs, words=5, shared=4, of=5).filter("not first"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = common.table(spark, folder, "benchmark")
-    return common.without(docs, decontamination.find_items(common.numbered(docs), benchmark).select("_row").distinct())
+    docs = common.numbered(docs)
+    return common.without(docs, decontamination.find_items(docs, benchmark).select("_row").distinct())
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,18 +40,41 @@ def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, a stored table, with a row number in column ``_row``.
+def rows_of_files(docs: DataFrame) -> bool:
+    """Whether ``docs`` has rows of Parquet files as they stand there, each at most once."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return False
+    files = list(plan.relation().location().inputFiles())
+    return plan.relation().fileFormat().toString() == "Parquet" and len(files) == len(set(files))
+
 
-    The number tells repeated rows and missing ids apart.  It depends on the
-    place of a row in its file alone, so that every scan gives the same."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row number in column ``_row``; one that is there stays.
+
+    The number tells repeated rows and missing ids apart.  Every scan gives the
+    same, however it is split into tasks: rows of Parquet files are numbered by
+    their file and their place in it, all others are numbered once and stored."""
+    if "_row" in docs.columns:
+        return docs
+    if not rows_of_files(docs):
+        return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())  # one row for each file
+    files = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias("_file", "_path"))
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place"))
+    number = F.shiftleft(F.col("_file").cast("long"), 40) + F.col("_place")
+    return rows.join(F.broadcast(files), "_path").withColumn("_row", number).drop("_path", "_file", "_place")
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``_row`` stands in ``rows``."""
+    """``docs``, a numbered table, without the rows whose ``_row`` stands in
+    ``rows``, and without the numbers."""
     gone = small(stored(rows.select("_row")), 2_000_000)
-    return numbered(docs).join(gone, "_row", "left_anti").drop("_row")
+    return docs.join(gone, "_row", "left_anti").drop("_row")
 
 
 def lower_ascii(text: Column) -> Column:

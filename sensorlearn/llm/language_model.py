@@ -162,13 +162,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = tables.agg(F.sum(F.length("keys") + F.length("counts")), F.sum(F.when(F.col("kind") == "word", F.col("total"))),
                       F.sum(F.when(F.col("kind") == "word", F.col("n")))).first()
     rounds, total, distinct = int((size[0] or 0) // LIMIT) + 1, size[1] or 0, size[2] or 0
+    docs = numbered(docs) if rounds > 1 else docs
     found = None
     for k in range(rounds):
         rows = tables.filter(F.col("part") % rounds == k).select("kind", "part", "keys", "counts").toLocalIterator()
         model = docs.sparkSession.sparkContext.broadcast(Model([(r[0], r[1], bytes(r[2]), bytes(r[3])) for r in rows], parts))
         if rounds == 1:
             return one_round(docs, model, total, distinct)
-        part = stored(look_up(numbered(docs), model))
+        part = stored(look_up(docs, model))
         found = part if found is None else found.unionByName(part)
     return joined_rounds(found, total, distinct)
 

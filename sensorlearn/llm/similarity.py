@@ -206,7 +206,7 @@ def near_copies(docs: DataFrame, words: int, shared: int, of: int) -> DataFrame:
     Null and empty texts have no shingles and stand alone.  Rows that repeat an
     id are documents of their own; an id of null is the largest."""
     like = Likeness(words, shared, of)
-    docs = numbered(docs.select("doc_id", "text"))
+    docs = numbered(docs).select("_row", "doc_id", "text")
     schema = docs.select("_row", "doc_id").schema.add("n_shingles", "long").add("same", "binary")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
