@@ -25,11 +25,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 FURNITURE = frozenset("head nav footer aside form script style noscript template iframe button select textarea dialog "
                       "menu svg canvas object audio video".split())
 SECTIONS = frozenset("html body main article section div".split())
+#: Whole class names, ids and roles of page furniture.  Names such as has-sidebar, which say how a page is laid out, are none.
+PART = (r"(?:[-_](?:area|banner|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|menu|notice|posts?|"
+        r"section|slot|unit|widget|wrap(?:per)?|[0-9]+))*")
 MARKED = re.compile(
-    r"(?:^|[-_])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|ads?|adverts?|"
-    r"advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
+    r"(?:(?:site|main|top|global|primary|secondary)[-_])?(?:nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|aside|ads?|"
+    r"adverts?|advertisement|sponsor(?:ed)?|promo|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
     r"signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|disqus|pagination|pager|"
-    r"widget|toolbar|complementary|contentinfo)(?:$|[-_])", re.I)
+    rf"widget|toolbar|complementary|contentinfo){PART}", re.I)
+#: The same for heads of a site; in an article they hold its heading.
+HEAD = re.compile(rf"(?:(?:site|main|top|global)[-_])?(?:header|masthead|banner){PART}", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -64,13 +69,16 @@ class Lines(HTMLParser):
         inside = self.count.get("article") or self.count.get("main")
         marked = tag in FURNITURE or tag == "header" and not inside
         if not marked and tag not in ("html", "body", "main", "article"):
-            marked = any(k in ("class", "id", "role") and v and any(map(MARKED.search, v.split())) for k, v in attrs)
+            names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+            marked = any(map(MARKED.fullmatch, names)) or not inside and any(map(HEAD.fullmatch, names))
         if marked and tag in INLINE and not furniture:
             self.end_line()
         if marked or tag in SECTIONS:
             if tag in ("main", "article") or tag in SECTIONS and not inside:
                 self.sections += 1
                 section = self.sections
+            if tag in ("main", "article") and not inside:  # a wrapper's name says nothing about them
+                furniture = any(self.count.get(t) for t in FURNITURE - {"form"})
             self.open.append((tag, section, furniture or marked))
             self.count[tag] = self.count.get(tag, 0) + 1
 

@@ -61,6 +61,17 @@ def test_page_texts(html, text):
     assert page_text.main_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="has-sidebar"><p>A text.</p></div>', "A text."), ('<div id="x" class="row no-sidebar"><article><p>A text.</p></article></div>', "A text."),
+    ('<div class="widget"><article><p>A text.</p></article></div>', "A text."), ('<form><main><p>A text.</p></main></form>', "A text."),
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>A text.</p></article>', "Title\n\nA text."),
+    ('<article><div class="header"><h1>Title</h1></div><p>A text.</p></article>', "Title\n\nA text."),
+    ('<div class="site-header">Site</div><article><p>A text.</p><div class="related-posts">Other</div></article><aside><article>More</article></aside>', "A text."),
+])
+def test_names_of_wrappers_take_no_text_away(html, text):
+    assert page_text.main_text(html) == text
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 3), (None, None, None, None), (1, "u", PAGE, 3)], "page_id long, url string, html string, text int")
     got = page_text.extract_text(pages).collect()
