@@ -4,8 +4,8 @@ A line that many documents of one host share is furniture of its site.  Lines
 are normalised and hashed; for each host and line the documents that hold it
 are counted, lines above the limit are taken away, and a document of which too
 few words are left is rejected.  Copies of a document count once: documents
-whose smallest and largest line hashes agree are taken as copies, so that a
-text copied many times is not mistaken for furniture.
+whose whole texts are equal are taken as copies, so that a text copied many
+times is not mistaken for furniture.
 """
 
 from __future__ import annotations
@@ -59,9 +59,7 @@ def text_measures(docs: DataFrame, *keep: str | Column) -> DataFrame:
 
 def host_lines(rows: DataFrame, share: float, least: int) -> DataFrame:
     """Lines (host, h) that more than ``share`` of a host's documents hold,
-    and at least ``least`` of them."""
-    hashes = F.transform("lines", lambda x: x["h"])
-    rows = rows.select("host", "lines", F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("document"))
+    and at least ``least`` of them.  Rows with the same ``document`` are copies."""
     size = stored(rows.groupBy("host").agg(F.count_distinct("document").alias("documents")))
     lines = rows.select("host", "document", F.explode("lines").alias("line")).select("host", "document", "line.h")
     count = lines.distinct().groupBy("host", "h").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
@@ -77,7 +75,8 @@ def judge_quality(docs: DataFrame, share: float = 0.01, least: int = 20, left: f
     of its words remain without the host's lines.  Documents without a source
     make up a host of their own.  Column ``_row`` numbers the rows of ``docs``."""
     host = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")
-    rows = stored(text_measures(numbered(docs).select("_row", "doc_id", host, "text"), "_row", "doc_id", "host"))
+    document = F.xxhash64("text").alias("document")
+    rows = stored(text_measures(numbered(docs).select("_row", "doc_id", host, document, "text"), "_row", "doc_id", "host", "document"))
     common = small(stored(host_lines(rows, share, least)))
     removed = (rows.select("_row", "host", F.explode("lines").alias("line")).select("_row", "host", "line.*")
                .join(common, ["host", "h"]).groupBy("_row").agg(F.sum("words").alias("host_words")))
