@@ -4,8 +4,10 @@ The standard library's parser reports tags and text as it reads a page.
 Each block of text (a heading, a paragraph, a list item) is a line with a
 text-to-tag ratio: its characters over the tags and links it holds.  Lines of
 menus, notices and other page furniture count as 0.  The ratios are smoothed
-with a Gaussian kernel and split into a high and a low cluster; the sections
-that hold lines of the high cluster are the content, and all their text stays.
+with a Gaussian kernel and split into a high and a low cluster.  The articles
+that hold lines of the high cluster are the content.  Where such lines stand
+outside of articles, it reaches from the first high line to the last, and on
+both sides up to the next menu.  All text of the content stays.
 """
 
 from __future__ import annotations
@@ -39,25 +41,29 @@ SPACE = re.compile(r"\s+")
 
 
 class Lines(HTMLParser):
-    """Lines of a page as (section, text, tags) from the parser's events."""
+    """Lines of a page as (section, text, tags, furniture, links) from the
+    parser's events.  Sections are the page's articles, 0 is all around them;
+    links are counted in lines that hold little else."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, section, furniture
         self.count: dict[str, int] = {}
-        self.lines: list[tuple[int, str, int, bool]] = []
+        self.lines: list[tuple[int, str, int, bool, int]] = []
         self.text: list[str] = []
-        self.tags = self.sections = self.body = 0
+        self.tags = self.sections = self.links = self.linked = 0
+        self.link = False
 
     def end_line(self) -> None:
         if self.text and (text := SPACE.sub(" ", "".join(self.text)).strip()):
             _, section, furniture = self.open[-1]
-            self.lines.append((section, text, self.tags, furniture))
-        self.text, self.tags = [], 0
+            self.lines.append((section, text, self.tags, furniture, self.links if 2 * self.linked > len(text) else 0))
+        self.text, self.tags, self.links, self.linked = [], 0, 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_line()
+            self.link = False
             if self.open[-1][0] == "p":
                 self.leave("p")
         elif tag == "br":
@@ -73,11 +79,14 @@ class Lines(HTMLParser):
             marked = any(map(MARKED.fullmatch, names)) or not inside and any(map(HEAD.fullmatch, names))
         if marked and tag in INLINE and not furniture:
             self.end_line()
+        if tag == "a":
+            self.link = True
+            self.links += 1
         if marked or tag in SECTIONS:
-            if tag in ("main", "article") or tag in SECTIONS and not inside:
+            if tag in ("main", "article") and not inside:
                 self.sections += 1
                 section = self.sections
-            if tag in ("main", "article") and not inside:  # a wrapper's name says nothing about them
+                # A wrapper's name says nothing about them.
                 furniture = any(self.count.get(t) for t in FURNITURE - {"form"})
             self.open.append((tag, section, furniture or marked))
             self.count[tag] = self.count.get(tag, 0) + 1
@@ -85,6 +94,8 @@ class Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
+        elif tag == "a":
+            self.link = False
         self.leave(tag)
 
     def leave(self, tag: str) -> None:
@@ -98,6 +109,19 @@ class Lines(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        if self.link:
+            self.linked += len(data)
+
+
+def around(high: list[int], links: list[int]) -> range:
+    """All from the first to the last of the places ``high``, and on both sides
+    what comes before a menu: two or more links in a row."""
+    first, last = high[0], high[-1]
+    while first and not (links[first - 1] and sum(links[max(0, first - 2):first]) > 1):
+        first -= 1
+    while last + 1 < len(links) and not (links[last + 1] and sum(links[last + 1:last + 3]) > 1):
+        last += 1
+    return range(first, last + 1)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -127,12 +151,15 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.end_line()
     if not parser.lines or all(line[3] for line in parser.lines):
         return ""
-    ratio = np.array([0.0 if furniture else len(text) / (1 + tags) for _, text, tags, furniture in parser.lines])
+    ratio = np.array([0.0 if furniture else len(text) / (1 + tags) for _, text, tags, furniture, _ in parser.lines])
     smooth = smoothed(ratio, sigma)
     smooth[ratio == 0] = 0
     cut = split_point(smooth)
-    content = {line[0] for line, value in zip(parser.lines, smooth, strict=True) if value >= cut and not line[3]}
-    return "\n\n".join(text for section, text, _, furniture in parser.lines if section in content and not furniture)
+    lines = [(*line, value >= cut) for line, value in zip(parser.lines, smooth, strict=True) if not line[3]]
+    high = [k for k, line in enumerate(lines) if line[-1]]
+    content = {lines[k][0] for k in high}
+    region = around(high, [line[4] for line in lines]) if 0 in content else ()
+    return "\n\n".join(line[1] for k, line in enumerate(lines) if line[0] and line[0] in content or k in region)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -72,6 +72,14 @@ def test_names_of_wrappers_take_no_text_away(html, text):
     assert page_text.main_text(html) == text
 
 
+def test_short_paragraphs_outside_of_articles_stay():
+    long, menu = "<div><p>" + "A long text. " * 40 + "</p></div>", "<ul>" + "<li><a href='/'>Menu</a></li>" * 5 + "</ul>"
+    page = f"<div>{menu}</div><div><h1>Title</h1></div>{long}<div><p>Short.</p></div>{long}<div><a>Source</a></div><div><p>One.</p><p>Two.</p></div><div>{menu}</div>"
+    whole = ("A long text. " * 40).strip()
+    assert page_text.main_text(page).split("\n\n") == ["Title", whole, "Short.", whole, "Source", "One.", "Two."]
+    assert page_text.main_text(f"<main><p>Lead.</p><article>{long}</article></main>").split("\n\n") == ["Lead.", whole]
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 3), (None, None, None, None), (1, "u", PAGE, 3)], "page_id long, url string, html string, text int")
     got = page_text.extract_text(pages).collect()
