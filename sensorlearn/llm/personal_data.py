@@ -3,17 +3,17 @@
 Generators propose spans, strict ones and loose ones that may overlap them.  A
 strict span that passes its check (Luhn, number ranges, digits) is certain.
 Whether a loose one is taken, gradient-boosted trees decide from its format and
-the text around it.  They learn from all candidates of the corpus how the
-certain ones differ from the rest; as all features are yes or no, counts for
-each combination say all that the fit needs.  A span is added from the
-lowest score on at which most candidates of its kind are certain ones.
+the text around it.  They learn from a fixed set of labelled spans, so that what
+is found in a text does not depend on the texts beside it.  A span is added from
+the lowest score on at which most labelled spans of its kind are personal data.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import numbered, stored
@@ -34,8 +34,29 @@ LOOSE = {
 }
 #: Characters before and after a span that its features look at.
 AROUND = 24
-#: Share of certain candidates that a score must reach for spans to be added.
+#: Share of personal data among labelled spans that a score must reach for spans to be added.
 CERTAIN = 0.9
+#: Spans that the trees learn from, with the text around them; all are made up.
+PERSONAL = (
+    ("phone", "Tel. ", "(482) 555-7951", ""), ("phone", "ask for Jo, ", "(482) 555-7951", " until six"), ("phone", "or ", "482-555-7951", "."),
+    ("phone", "in the office ", "482 555 7951", ", thanks"), ("phone", "reach us on ", "482.555.7951", ""), ("phone", "call ", "482.555.7951", " now"),
+    ("phone", "London ", "020 7946 0958", ""), ("phone", "phone: ", "020 7946 0958", " or"), ("phone", "mobile ", "482 555 795", ""),
+    ("phone", "Fax: ", "(48) 555-7951", ""), ("phone", "the shop, ", "(48) 555-7951", ", is open"), ("phone", "tel ", "48-555-795", ""),
+    ("phone", "+1 ", "(482) 555-7951", " 10.1"), ("phone", "+", "44 7946 0958", ""),
+    ("card", "paid with ", "4111.1111.1111.1111", " today"), ("card", "card: ", "4111/1111/1111/1111", ""), ("card", "Visa ", "4111.1111.1111.1111", ""),
+    ("card", "and ", "4111/1111/1111/1111", ","), ("card", "from ", "4222/2222/2222/2", ""), ("card", "card ", "4222.2222.2222.2", ""),
+    ("email", "write to ", "jo (at) example.org", ""), ("email", "by ", "jo.b[at]mail.example.org", " or"), ("email", "contact: ", "jo(at)example.org", ""),
+)
+OTHER = (
+    ("phone", "in ", "2010 2011 2012", " and"), ("phone", "sold ", "12 500 000", " copies"), ("phone", "about ", "123.456.789", " people"),
+    ("phone", "$", "482 555 7951", ""), ("phone", "cost ", "482.555.7951", " EUR"), ("phone", "$", "12 500 000", ""), ("phone", "€ ", "123.456.789", ""),
+    ("phone", "= ", "482-555-7951", ""), ("phone", "files/", "482-555-7951", ".html"), ("phone", "item_", "482-555-7951", ""), ("phone", "", "482-555-7951", "_a"),
+    ("phone", "from ", "300.168.100", ".7"), ("phone", "pages ", "120-1300-140", ""), ("phone", "rows ", "1000 2000 3000", " 4000"),
+    ("phone", "order ", "20-555-795", ""), ("phone", "over ", "12 345 678", " km"), ("phone", "#", "(482) 555-7951", ""),
+    ("card", "years ", "2010 2011 2012 2014", ""), ("card", "account ", "4111 1111 1111 1112", ""), ("card", "and ", "4111.1111.1111.1112", ""),
+    ("card", "card ", "4111/1111/1111/1112", ""), ("card", "values ", "1000.2000.3000.40", ""), ("card", "$", "2010-2011-2012-2013", ""),
+    ("email", "have a ", "look (at) this", ""), ("email", "write to ", "us (at) once", ""), ("email", "we ", "meet [at] noon.", ""),
+)
 ROUNDS, RATE = 40, 0.3
 
 
@@ -72,7 +93,9 @@ def features() -> dict[str, Column]:
     return {
         "is_phone": F.col("kind") == "phone", "is_card": F.col("kind") == "card",
         "plus": span.startswith("+") | F.col("before").endswith("+"), "brackets": span.contains("("),
-        "many_digits": digits >= 10, "card_digits": digits.between(15, 16), "dots": span.rlike(r"[0-9]\.[0-9]"),
+        "many_digits": digits.between(10, 11), "fits": F.when(F.col("kind") == "card", luhn(F.regexp_replace("span", "[^0-9]", "")))
+        .otherwise((F.col("kind") == "email") & span.rlike(r"[)\]].*\.[A-Za-z]{2}")),
+        "card_digits": digits.between(15, 16), "dots": span.rlike(r"[0-9]\.[0-9]"),
         "cue": before.rlike(r"(?:tel|phone|call|fax|mobile|cell|mail|contact|card|visa|account|write to)[a-z]*[:.]?\s*\S*\s*$"),
         "amount": before.rlike(r"[$€£#=/]\s*$") | after.rlike(r"^\s*(?:[%$€£=/]|km|kg|eur|usd)"),
         "joined": before.rlike(r"[\w/]$") | after.rlike(r"^[\w/]"),
@@ -99,7 +122,7 @@ def candidates(found: DataFrame) -> DataFrame:
 
 
 def boost(rows: list[tuple[tuple[int, ...], int, int]], size: int) -> list[tuple]:
-    """Gradient-boosted trees of two levels for rows of (features, certain, other):
+    """Gradient-boosted trees of two levels for rows of (features, personal, other):
     each tree is (root, feature if no, feature if yes, four leaf values)."""
     scores, trees = [0.0] * len(rows), []
     for _ in range(ROUNDS if rows else 0):
@@ -135,7 +158,7 @@ def score_of(x: tuple[int, ...], trees: list[tuple]) -> float:
 
 
 def threshold(rows: list[tuple], trees: list[tuple]) -> float:
-    """The lowest score from which on the share of certain candidates is high enough."""
+    """The lowest score from which on the share of personal data is high enough."""
     yes = both = 0
     least = math.inf
     for score, x in sorted(((score_of(r[0], trees), r) for r in rows), reverse=True):
@@ -145,6 +168,20 @@ def threshold(rows: list[tuple], trees: list[tuple]) -> float:
     return least
 
 
+def good_features(spark: SparkSession) -> list[tuple[int, ...]]:
+    """All combinations of features with which a loose candidate is taken."""
+    spans = [F.struct(*(F.lit(x).alias(n) for n, x in zip(("kind", "before", "span", "after", "personal"), (*row, personal), strict=True)))
+             for personal, rows in ((1, PERSONAL), (0, OTHER)) for row in rows]
+    names = features()
+    found = spark.range(1).select(F.inline(F.array(*spans))).select(*(c.cast("int").alias(n) for n, c in names.items()), "personal").collect()
+    table = [(tuple(r[:-1]), r["personal"], 1 - r["personal"]) for r in found]
+    trees, good = boost(table, len(names)), []
+    for kind in ((0, 0), (1, 0), (0, 1)):  # is_phone, is_card
+        least = threshold([x for x in table if x[0][:2] == kind], trees)
+        good += [x for rest in product((0, 1), repeat=len(names) - 2) if score_of(x := (*kind, *rest), trees) >= least]
+    return good
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``spans``: all personal data as an array of
     (place of the kind in ``KINDS``, start, end, certain), by kind and start, in
@@ -155,13 +192,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = stored(numbered(docs.select("doc_id", "text")).select(
         "_row", "doc_id", F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), found).alias("parts")))
     spans = stored(candidates(rows.filter(F.size("parts") > 0)))
-    names = list(features())
-    label = F.col("certain") | F.col("covered")
-    counts = spans.groupBy(*names).agg(F.count_if(label), F.count_if(~label)).collect()  # 2 ** features rows at most
-    table = [(tuple(r[:len(names)]), r[-2], r[-1]) for r in counts]
-    trees = boost(table, len(names))
-    good = [x for x, _, _ in table if score_of(x, trees) >= threshold(table, trees)]
-    fits = F.concat(*(F.col(n).cast("string") for n in names)).isin(["".join(map(str, x)) for x in good])
+    good = good_features(docs.sparkSession)
+    fits = F.concat(*(F.col(n).cast("string") for n in features())).isin(["".join(map(str, x)) for x in good])
     kept = spans.filter(F.col("certain") | (~F.col("strict") & ~F.col("covered") & fits))
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1
     spans = kept.groupBy("_row").agg(F.array_sort(F.collect_set(F.struct(kind.alias("kind"), "start", "end", "certain"))).alias("spans"))

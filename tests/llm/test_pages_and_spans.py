@@ -46,6 +46,15 @@ def test_certain_spans_match_the_patterns(spark):
     assert personal_data.find_personal_data(corpus.frame(spark).limit(0)).count() == 0
 
 
+def test_national_numbers_are_found_however_many_there_are(spark):
+    # Invented numbers and addresses.
+    some = [(k, f"Ask for Jo, (482) 555-{k}, or 482 555 {k} at noon", "a") for k in range(1000, 1400)]
+    some += [(1, "+1 (482) 555-7951", "a"), (2, "by jo (at) example.org", "a"), (3, "with 4111.1111.1111.1111 today", "a"),
+             (4, "in 2010 2011 2012, 12 500 000 took a look (at) this", "a"), (5, "with 4111.1111.1111.1112 today", "a")]
+    got = {x["doc_id"]: len(x["spans"]) for x in personal_data.find_personal_data(corpus.frame(spark, some)).collect()}
+    assert got == dict.fromkeys(range(1000, 1400), 2) | {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad">Buy this now, it is a very long advert text.</div>
 <article><h1>A &amp; title</h1><p><b>First&nbsp;<i>part</i>,<br>second\n  line<p>Short.</p><ul><li>one<li>two</ul><div class="comments"><p>Nice</p></div>
