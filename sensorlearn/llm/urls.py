@@ -12,7 +12,7 @@ one mask (Shift-And), and wildcards keep their bit in place.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from .common import lower_ascii
 
-#: Hosts that a crawl for training text leaves out, wherever no other rule fits.
-UNWANTED = tuple(f"*{word}**" for word in (
+#: Hosts that a crawl for training text leaves out, wherever no other rule fits:
+#: those with one of these words between dots, hyphens and the ends of the host.
+UNWANTED = tuple(f"*{before}{word}{after}" for before in ".-" for after in (".**", "-**", ":**", "/**", "") for word in (
     "pills", "casino", "bets", "poker", "porn", "xxx", "spam", "viagra", "replica", "torrent"))
 
 
@@ -86,9 +87,11 @@ def first_match(patterns: Sequence[str], canonical: Column) -> Column:
     """Position of the first of ``patterns`` that fits, or null."""
 
     @F.pandas_udf("int")
-    def find(texts: pd.Series) -> pd.Series:
-        fits = Automaton(patterns).matches([t.encode() for t in texts])
-        return pd.Series(np.where(fits.any(1), fits.argmax(1), -1), dtype="int32")
+    def find(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = Automaton(patterns)
+        for texts in parts:
+            fits = automaton.matches([t.encode() for t in texts])
+            yield pd.Series(np.where(fits.any(1), fits.argmax(1), -1), dtype="int32")
 
     place = find(canonical)
     return F.when(place >= 0, place)

@@ -116,6 +116,13 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_unwanted_words_are_whole_parts_of_a_host(spark):
+    hosts = {"alphabets.net": "allow", "replicate.net": "allow", "a.net/x.bets/": "allow", "bets.net": "block", "my-bets.net/a": "block",
+             "www.casino": "block", "x.poker/a": "block", "x.poker:80/": "block", "spam-a.net": "block"}
+    pages = spark.createDataFrame([(k, f"http://{h}") for k, h in enumerate(hosts)], "page_id long, url string")
+    assert [x["verdict"] for x in urls.judge_urls(pages, []).orderBy("page_id").collect()] == list(hosts.values())
+
+
 def test_automaton_fits_globs():
     patterns = ["a*c", "a**c", "*", "**", "", "abc" * 50, "*b*b*", "x**"]
     texts = ["ac", "abc", "a/c", "", "/", "abc" * 50, "bb", "b/b", "abbc", "x/y/z"]
