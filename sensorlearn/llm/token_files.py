@@ -66,7 +66,7 @@ class Encoder:
 
     def as_whole(self, text: str) -> bool:
         """Whether a text must not be cut: for its special tokens or runs of white space."""
-        return (not self.by_piece or any(x in text for x in self.special)
+        return (not self.by_piece or any(x in text for x in self.special) or len(text) > 1 and text[-2:].isspace()
                 or bool(re.search(r" \s", text) and re.search(r"\s \s", text)))
 
     def documents(self, texts: list[str]) -> Iterator[bytes]:

@@ -142,3 +142,14 @@ def test_token_files_round_trip(spark, scratch):
         assert tuple(row) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert token_files.write_tokens(corpus.frame(spark).limit(0), f"{scratch}/none", path, end=2).count() == 0
+
+
+def test_two_spaces_at_the_end_stay_together(scratch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    made = Tokenizer(models.BPE({"a": 0, "\u0120": 1, "\u0120\u0120": 2, "end": 3}, [("\u0120", "\u0120")]))
+    made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    made.save(f"{scratch}/tokenizer.json")
+    texts = ["a  ", "a a", "  ", "a "]
+    got = token_files.Encoder(f"{scratch}/tokenizer.json", 3).documents(texts)
+    assert [np.frombuffer(x, np.uint16).tolist() for x in got] == [[*made.encode(t).ids, 3] for t in texts]
