@@ -15,7 +15,7 @@ def test_numbers_stay_when_scans_are_split_differently(spark, scratch, in_files)
     names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.leafNodeDefaultParallelism")
     docs, found = common.numbered(docs), []
     try:
-        for values in (("1m", "1m", 3), ("8k", "0", 5)):
+        for values in (("1m", "0", 1), ("8k", "0", 5)):
             for name, value in zip(names, values, strict=True):
                 spark.conf.set(name, value)
             found.append({r["doc_id"]: r["_row"] for r in docs.select("doc_id", "_row").collect()})

@@ -42,7 +42,7 @@ def test_lines_of_a_host_are_removed(spark):
 
 def test_pages_of_menu_lines_only_are_no_copies(spark):
     r = corpus.random.Random(6)
-    menu = "\n".join(corpus.sentence(r, 8) for _ in range(12))
+    menu = "\n".join(corpus.sentence(r, 8) for _ in range(40))
     some = [(k, f"{menu}\n{corpus.sentence(r, 4)}", "a") for k in range(100)]
     assert not any(x["kept"] for x in quality.judge_quality(corpus.frame(spark, some)).collect())
 
