@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
-Each function takes a session and the folder that holds ``documents``,
-``pages`` and ``benchmark`` as Parquet tables, and works on all their rows.
+Most functions take a session and the folder that holds ``documents``, ``pages``,
+``embeddings`` and ``benchmark`` as Parquet tables, and work on all their rows.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (common, decontamination, language_model, mixing, page_text, personal_data, quality, sharding, similarity,
-               token_files, urls)
+from . import (common, decontamination, language_model, mixing, neighbours, page_text, periodic_runs, personal_data, quality,
+               sharding, similarity, token_files, urls)
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -86,3 +86,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)),
                        F.sha2(personal_data.written(base).cast("binary"), 256).alias("base_sha256"),
                        personal_data.written(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(common.table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in each of ``docs`` (doc_id, text), the
+    longest of them, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+        F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"), "collapsed_sha256")
