@@ -46,7 +46,7 @@ def lyndon_lengths(words: np.ndarray) -> np.ndarray:
     while done:
         start = group[order[done - 1]]
         pointed: dict[int, int] = {}
-        for i in order[start:done]:
+        for i in sorted(order[start:done]):  # from the left, so that each finds the way that those before it found
             j = before[i]
             while j >= 0 and group[j] >= start:
                 j = before[j]
