@@ -155,8 +155,8 @@ def nearest_neighbours(rows: DataFrame, asked: Column, nearest: int = 20, key: s
 
     Rows without a key take no part, nor do vectors that are null, empty or zero
     or hold anything but finite numbers (below 1e150).  A shorter vector counts as
-    one that ends in zeros.  Of rows with equal keys the best one is returned, and none is
-    compared with another; other columns have no influence."""
+    one that ends in zeros.  Repeated rows count once; a key that comes with several
+    vectors may be returned for each, never for itself.  Other columns have no influence."""
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
     rows = rows.filter(F.col("id").isNotNull() & usable("vector") & F.exists("vector", lambda x: x != 0))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -165,8 +165,9 @@ def nearest_neighbours(rows: DataFrame, asked: Column, nearest: int = 20, key: s
     if not queries:
         return ranks(rows.sparkSession.createDataFrame([], schema), nearest)
     # Of equal vectors only the smallest ids can be among the nearest.
-    equal = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    known = rows.select("id", "vector").withColumn("place", equal).filter(F.col("place") <= nearest + 1).drop("place")
+    equal = Window.partitionBy("vector").orderBy("id")
+    known = rows.select("id", "vector").withColumn("place", F.dense_rank().over(equal)).filter(F.col("place") <= nearest + 1)
+    known = known.withColumn("last", F.lag("id").over(equal)).filter("last is null or last < id").select("id", "vector")
     most = min(SAMPLE, SAMPLE_BYTES // (8 * width))
     sample = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(most / count * (1 << 30)) + 1).select("vector").toArrow()
     forest = Forest(matrix(sample.column("vector"), width), count, queries, longest * (1 + 1e-9), nearest, found)
@@ -203,6 +204,8 @@ def nearest_neighbours(rows: DataFrame, asked: Column, nearest: int = 20, key: s
 
 def ranks(hits: DataFrame, nearest: int) -> DataFrame:
     """The best hits of each query from what its leaves gave."""
-    hits = hits.groupBy("query_id").agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list("hits")))).alias("hits"))
+    hits = hits.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("all"))
+    # Several trees find the same row; sorted, its hits are neighbours.
+    hits = hits.select("query_id", F.filter("all", lambda hit, k: (k == 0) | (hit != F.get("all", k - 1))).alias("hits"))
     return hits.select("query_id", F.posexplode(F.slice("hits", 1, nearest)).alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("hit.id").alias("vec_id"), (0.0 - F.col("hit.far")).alias("score"))
