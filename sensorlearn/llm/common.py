@@ -53,28 +53,60 @@ def rows_of_files(docs: DataFrame) -> bool:
     return plan.relation().fileFormat().toString() == "Parquet" and len(files) == len(set(files))
 
 
+#: Marks the column of row numbers, so that a column of the input is never taken for it.
+NUMBERS = {"numbers rows": True}
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def number_column(docs: DataFrame) -> str | None:
+    """The column with which ``numbered`` has numbered the rows, if it has."""
+    return next((field.name for field in docs.schema if field.metadata == NUMBERS), None)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row number in column ``_row``; one that is there stays.
+    """``docs`` with a column of row numbers, ``_row`` or a longer name if that is taken;
+    rows that have numbers keep them.
 
     The number tells repeated rows and missing ids apart.  Every scan gives the
     same, however it is split into tasks: rows of Parquet files are numbered by
     their file and their place in it, all others are numbered once and stored."""
-    if "_row" in docs.columns:
+    if number_column(docs):
         return docs
-    if not rows_of_files(docs):
-        return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    name, path = free_name(docs, "_row"), free_name(docs, "_path")
+    if "_metadata" in docs.columns or not rows_of_files(docs):
+        return stored(docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=NUMBERS)))
     paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())  # one row for each file
-    files = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias("_file", "_path"))
-    rows = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place"))
-    number = F.shiftleft(F.col("_file").cast("long"), 40) + F.col("_place")
-    return rows.join(F.broadcast(files), "_path").withColumn("_row", number).drop("_path", "_file", "_place")
+    files = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias("file", path))
+    files = files.select(path, F.shiftleft(F.col("file").cast("long"), 40).alias(name))
+    place = F.col("_metadata.row_index")
+    rows = docs.select("*", F.col("_metadata.file_path").alias(path), place.alias(free_name(docs, "_place")))
+    number = files[name] + rows[rows.columns[-1]]
+    return rows.join(F.broadcast(files), path).select(*(rows[quoted(c)] for c in docs.columns), number.alias(name, metadata=NUMBERS))
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def with_numbers(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The row numbers of ``docs`` as ``_row``, and ``columns``."""
+    docs = numbered(docs)
+    return docs.select(docs[quoted(number_column(docs))].alias("_row"), *columns)
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs``, a numbered table, without the rows whose ``_row`` stands in
-    ``rows``, and without the numbers."""
-    gone = small(stored(rows.select("_row")), 2_000_000)
-    return docs.join(gone, "_row", "left_anti").drop("_row")
+    """``docs``, a numbered table, without the rows whose number stands in
+    column ``_row`` of ``rows``, and without the numbers."""
+    name = number_column(docs)
+    gone = small(stored(rows.select(F.col("_row").alias(name))), 2_000_000)
+    return docs.join(gone, name, "left_anti").drop(name)
 
 
 def lower_ascii(text: Column) -> Column:

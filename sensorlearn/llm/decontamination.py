@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import number_column, stored, with_numbers
 from .words import pieces, shingles, word_hashes
 
 SHINGLE, SIMILAR, RADIUS, BLOCKS = 5, 0.8, 19, 4
@@ -119,8 +119,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case and ASCII punctuation don't count.  Items of fewer than five words,
     empty and null ones are in no document.  A large benchmark is searched for
-    in several passes.  Where ``docs`` has a column ``_row``, it stays."""
-    keep = [c for c in ("_row", "doc_id") if c in docs.columns]
+    in several passes.  If ``docs`` is numbered, its numbers stand in column ``_row``."""
+    keep = ["_row", "doc_id"] if number_column(docs) else ["doc_id"]
+    docs = with_numbers(docs, "doc_id", "text") if number_column(docs) else docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").filter("text is not null")
     words = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0
     passes = int(words // PASS_WORDS) + 1

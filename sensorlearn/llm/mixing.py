@@ -135,7 +135,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
                     seed: int = 17) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it."""
     plan = plan_mix(stored(keyed(docs, seed)), weights, share, repeats)
-    row = F.struct(*docs.columns)
+    row = F.struct("*")
     use = (keyed(docs, seed, row.alias("_row")).join(small(plan), "origin").withColumn("copies", copies())
            .filter("copies > 0"))
     return use.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")

@@ -13,7 +13,7 @@ both sides up to the next menu.  All text of the content stays.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,6 +27,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 FURNITURE = frozenset("head nav footer aside form script style noscript template iframe button select textarea dialog "
                       "menu svg canvas object audio video".split())
 SECTIONS = frozenset("html body main article section div".split())
+LISTS = frozenset("ul ol dl table".split())
+#: Elements that end, if they are open in the same list or table, where another begins.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
+         **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"})}
+#: Elements that are no furniture, whatever their names.
+TEXT = INLINE | frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Whole class names, ids and roles of page furniture.  Names such as has-sidebar, which say how a page is laid out, are none.
 PART = (r"(?:[-_](?:area|banner|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|menu|notice|posts?|"
         r"section|slot|unit|widget|wrap(?:per)?|[0-9]+))*")
@@ -35,6 +41,8 @@ MARKED = re.compile(
     r"adverts?|advertisement|sponsor(?:ed)?|promo|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
     r"signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|disqus|pagination|pager|"
     rf"widget|toolbar|complementary|contentinfo){PART}", re.I)
+#: Those of them that hold articles of others.
+OTHERS = re.compile(rf"(?:comments?|replies|respond|disqus|related|recommended){PART}", re.I)
 #: The same for heads of a site; in an article they hold its heading.
 HEAD = re.compile(rf"(?:(?:site|main|top|global)[-_])?(?:header|masthead|banner){PART}", re.I)
 SPACE = re.compile(r"\s+")
@@ -48,6 +56,7 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, section, furniture
+        self.others: list[int] = []  # open elements with articles of others, by their place in ``open``
         self.count: dict[str, int] = {}
         self.lines: list[tuple[int, str, int, bool, int]] = []
         self.text: list[str] = []
@@ -66,6 +75,7 @@ class Lines(HTMLParser):
             self.link = False
             if self.open[-1][0] == "p":
                 self.leave("p")
+            self.leave_ended(ENDED.get(tag, ()))
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
@@ -73,21 +83,22 @@ class Lines(HTMLParser):
             return
         _, section, furniture = self.open[-1]
         inside = self.count.get("article") or self.count.get("main")
-        marked = tag in FURNITURE or tag == "header" and not inside
-        if not marked and tag not in ("html", "body", "main", "article"):
+        marked, others = tag in FURNITURE or tag == "header" and not inside, False
+        if not marked and tag not in TEXT:
             names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
             marked = any(map(MARKED.fullmatch, names)) or not inside and any(map(HEAD.fullmatch, names))
-        if marked and tag in INLINE and not furniture:
-            self.end_line()
+            others = any(map(OTHERS.fullmatch, names))
         if tag == "a":
             self.link = True
             self.links += 1
-        if marked or tag in SECTIONS:
+        if marked or tag in SECTIONS or tag in LISTS:
             if tag in ("main", "article") and not inside:
                 self.sections += 1
                 section = self.sections
-                # A wrapper's name says nothing about them.
-                furniture = any(self.count.get(t) for t in FURNITURE - {"form"})
+                # A wrapper's name says nothing about them, but for comments after the first article.
+                furniture = any(self.count.get(t) for t in FURNITURE - {"form"}) or bool(self.others) and self.sections > 1
+            if others:
+                self.others.append(len(self.open))
             self.open.append((tag, section, furniture or marked))
             self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -104,9 +115,19 @@ class Lines(HTMLParser):
             while True:
                 name = self.open.pop()[0]
                 self.count[name] -= 1
+                if self.others and self.others[-1] == len(self.open):
+                    self.others.pop()
                 if name == tag:
                     return
 
+    def leave_ended(self, tags: Container[str]) -> None:
+        """Leave elements without an end tag, up to the list or section around them."""
+        for name in [name for name, _, _ in reversed(self.open)] if tags else ():
+            if name in SECTIONS or name in LISTS:
+                return
+            if name in tags:
+                self.leave(name)
+
     def handle_data(self, data):
         self.text.append(data)
         if self.link:
@@ -147,7 +168,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     there is none."""
     parser = Lines()
     parser.feed(html or "")
-    parser.close_page() if hasattr(parser, "close_page") else HTMLParser.close(parser)
+    parser.close()
     parser.end_line()
     if not parser.lines or all(line[3] for line in parser.lines):
         return ""

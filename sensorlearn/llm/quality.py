@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import WORD, lower_ascii, numbered, small, stored
+from .common import WORD, lower_ascii, small, stored, with_numbers
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
@@ -76,7 +76,7 @@ def judge_quality(docs: DataFrame, share: float = 0.01, least: int = 20, left: f
     make up a host of their own.  Column ``_row`` numbers the rows of ``docs``."""
     host = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")
     document = F.xxhash64("text").alias("document")
-    rows = stored(text_measures(numbered(docs).select("_row", "doc_id", host, document, "text"), "_row", "doc_id", "host", "document"))
+    rows = stored(text_measures(with_numbers(docs, "doc_id", host, document, "text"), "_row", "doc_id", "host", "document"))
     common = small(stored(host_lines(rows, share, least)))
     removed = (rows.select("_row", "host", F.explode("lines").alias("line")).select("_row", "host", "line.*")
                .join(common, ["host", "h"]).groupBy("_row").agg(F.sum("words").alias("host_words")))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import numbered, small, stored
+from .common import small, stored, with_numbers
 from .graph import components
 from .words import mixed, pieces, shingles, word_hashes
 
@@ -72,8 +72,8 @@ def part_keys(own: np.ndarray, like: Likeness) -> Iterator[tuple[int, np.ndarray
 
     Sets are compared by levels of size.  A set has parts for its own level, and
     for the next one if a linked set may be there.  Sets of a level differ in
-    fewer parts than ``needed``; the spare ones are those to leave out, beginning
-    with empty ones."""
+    fewer parts than ``needed``; the spare ones are those to leave out.  Empty parts
+    come first in their order, in every set, then the most common ones."""
     size = len(own)
     level = int(np.log(size) / np.log(1.5) + 1e-9)
     for at in (level, level + 1):
@@ -87,8 +87,8 @@ def part_keys(own: np.ndarray, like: Likeness) -> Iterator[tuple[int, np.ndarray
         sums, counts = np.zeros(parts, np.uint64), np.bincount(place, minlength=parts)
         np.add.at(sums, place, mixed(own))
         keys = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(1000003) + np.uint64(at))
-        empty = int((counts == 0).sum())
-        yield (spare - empty, keys[counts > 0]) if empty <= spare else (spare, keys)
+        empty = np.flatnonzero(counts == 0)[:spare]
+        yield spare - len(empty), np.delete(keys, empty)
 
 
 class Tree:
@@ -206,7 +206,7 @@ def near_copies(docs: DataFrame, words: int, shared: int, of: int) -> DataFrame:
     Null and empty texts have no shingles and stand alone.  Rows that repeat an
     id are documents of their own; an id of null is the largest."""
     like = Likeness(words, shared, of)
-    docs = numbered(docs).select("_row", "doc_id", "text")
+    docs = with_numbers(docs, "doc_id", "text")
     schema = docs.select("_row", "doc_id").schema.add("n_shingles", "long").add("same", "binary")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,3 +33,18 @@ def test_rows_that_a_join_or_a_list_repeats_have_numbers_of_their_own(spark, scr
     docs = spark.read.parquet(f"{scratch}/docs")
     for some in (docs.join(spark.range(2)), spark.read.parquet(f"{scratch}/docs", f"{scratch}/docs"), docs.union(docs)):
         assert common.numbered(some).select("_row").distinct().count() == 100
+
+
+@pytest.mark.parametrize("in_files", [True, False])
+def test_columns_of_any_name_stay(spark, scratch, in_files):
+    names = ["doc_id", "text", "source", "_row", "_ROW_", "_path", "_place", "file", "a.b", "origin", "size", "key", "copies"]
+    docs = spark.createDataFrame([(k, "a text", "s", 0, *map(str, range(9))) for k in range(40)]).toDF(*names)
+    if in_files:
+        docs.write.parquet(f"{scratch}/docs")
+        docs = spark.read.parquet(f"{scratch}/docs")
+    own = common.numbered(docs)
+    assert common.with_numbers(own).distinct().count() == 40
+    left = common.without(own, common.with_numbers(own, "doc_id").filter("doc_id < 4"))
+    assert left.columns == names and sorted(map(tuple, left.collect())) == sorted(map(tuple, docs.filter("doc_id > 3").collect()))
+    from sensorlearn.llm import mixing
+    assert mixing.mixed_documents(docs).columns == names

@@ -76,6 +76,12 @@ def test_page_texts(html, text):
     ('<article><header class="entry-header"><h1>Title</h1></header><p>A text.</p></article>', "Title\n\nA text."),
     ('<article><div class="header"><h1>Title</h1></div><p>A text.</p></article>', "Title\n\nA text."),
     ('<div class="site-header">Site</div><article><p>A text.</p><div class="related-posts">Other</div></article><aside><article>More</article></aside>', "A text."),
+    ('<article><h2 id="navigation">Finding the way</h2><p>A text.</p></article>', "Finding the way\n\nA text."),
+    ('<article><p>Buy a <span class="share">share</span> of it.</p></article>', "Buy a share of it."),
+    ('<article><p>A text.</p><ul><li class="share">Send<li>one<li class="share">Print</ul><p>The end.</p></article>', "A text.\n\none\n\nThe end."),
+    ('<article><table><tr><td class="ad">Buy<td>one<tr><td>two</table></article>', "one\n\ntwo"),
+    ('<article><ul><li class="menu">Go<ul><li>here</ul><li>one</ul></article>', "one"),
+    ('<article><p>A text.</p></article><div id="comments"><article><p>I like this text a lot.</p></article><article>Me too</article></div>', "A text."),
 ])
 def test_names_of_wrappers_take_no_text_away(html, text):
     assert page_text.main_text(html) == text

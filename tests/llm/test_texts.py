@@ -43,6 +43,22 @@ def test_groups_match_all_pairs(spark, n, shared, of, monkeypatch):
     assert sum(x["first"] for x in got) == len(set(group))
 
 
+@pytest.mark.parametrize(("n", "shared", "of", "sizes"), [(3, 9, 10, (9, 30)), (5, 4, 5, (8, 26))])
+def test_short_linked_sets_share_a_key(n, shared, of, sizes):
+    """Keys that two linked sets keep, with common parts ordered by how many sets have them."""
+    r, like = np.random.default_rng(9), similarity.Likeness(n, shared, of)
+    common, pairs = r.integers(0, 2 ** 64, 60, dtype=np.uint64), []
+    for _ in range(4000):
+        both = np.where(r.random(size := int(r.integers(*sizes))) < 0.9, r.choice(common, size), r.integers(0, 2 ** 64, size, dtype=np.uint64))
+        both = np.unique(both)
+        cut = int(r.integers(0, len(both) * (of - shared) // of + 1))
+        pairs.append((both, both[cut:]))
+    keys = [[[(spare, set(k.tolist())) for spare, k in similarity.part_keys(own, like)] for own in pair] for pair in pairs]
+    count = Counter(k for pair in keys for own in pair for _, level in own for k in level)
+    left = lambda own: {k for spare, level in own for k in sorted((k for k in level if count[k] > 1), key=lambda k: (-count[k], -k))[spare:]}
+    assert all(left(a) & left(b) for a, b in keys)
+
+
 def test_groups_of_odd_tables(spark):
     assert similarity.near_copies(corpus.frame(spark).limit(0), 3, 9, 10).count() == 0
     got = similarity.near_copies(corpus.frame(spark, [(None, "a b c", "x"), (None, "a b c", "x"), (4, None, None)]), 3, 9, 10).collect()
