@@ -1,96 +1,127 @@
-"""Replaying an online learner over numbered micro-batches.
-
-An online model is a fold: batch ``n`` starts from the model left by batch
-``n - 1``.  Replayed over a stored feed, the batches are taken in order in
-chunks of consecutive batches whose rows fit a task's budget; each chunk
-is one Spark job in which a single task applies the learner's update step
-batch after batch.  The model left by a chunk (a few numbers) is read back
-and handed to the next chunk.  A batch too large for one task is updated by
-the learner's distributed step instead, exactly as the live stream does.
+"""Learning from numbered micro-batches, one after the other.
+
+Batch ``n`` starts from the state (a few numbers) that batch ``n - 1`` left.
+Points are decoded and stored once.  A batch is cut into blocks of bounded size by
+a hash of the point's id, and a learner asks for sums over its points: each block
+is added up on its own, then the blocks are added in their order.  So results do
+not depend on partitions, nor on where a block is summed:
+
+- the blocks of a batch are summed by as many tasks, one Spark job for each sum;
+- consecutive batches of a single block have nothing to spread.  A task takes up
+  to ``CHUNK_ROWS`` points of them in one go and hands its state on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, stored_table
 
-DEFAULT_BUDGET_ROWS = 2_000_000
+#: Points of a block, and blocks of a batch at most (those of a larger batch are larger).
+BLOCK_ROWS, MOST_BLOCKS = 16_384, 1_024
+#: Points of small batches that one task goes through.
+CHUNK_ROWS = 500_000
 
+#: Sum of a function of labels and features over all points of a batch, as a flat array.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
 
-def plan_chunks(sizes: list[tuple[int, int]], budget_rows: int) -> list[tuple[int, int, bool]]:
-    """Cut ordered ``(batch, rows)`` into ``(first, last, oversized)`` chunks."""
-    chunks = []
-    lo = hi = None
-    used = 0
-    for batch, rows in sizes:
-        if rows > budget_rows:
-            if lo is not None:
-                chunks.append((lo, hi, False))
-                lo = None
-                used = 0
-            chunks.append((batch, batch, True))
-            continue
-        if lo is not None and used + rows > budget_rows:
-            chunks.append((lo, hi, False))
-            lo = None
-            used = 0
-        if lo is None:
-            lo = batch
-        hi = batch
-        used += rows
-    if lo is not None:
-        chunks.append((lo, hi, False))
-    return chunks
-
-
-def _chunk_runner(start, local_step: Callable, batch_col: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        current = start
-        pieces = []
-        for b, group in pdf.groupby(batch_col, sort=True):
-            data = group[group["_row"].astype(bool)].drop(columns=["_row"])
-            current, out_rows = local_step(current, int(b), data)
-            pieces.append(out_rows)
-        return pd.concat(pieces, ignore_index=True)
+
+class Learner(Protocol):
+    """One update step: from a state and the points of a batch to a new state."""
+
+    schema: str  # of the rows that describe the model after a batch
+
+    def learn(self, state: np.ndarray, batch: int, points: int, total: Total) -> tuple[np.ndarray, pd.DataFrame]:
+        """New state and model rows.  ``total`` may only be called if there are points."""
+
+
+def blocks_of(stream: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(batch, block, labels, features) from rows sorted by batch and block."""
+    last, parts = None, []
+    joined = lambda: (*last, np.concatenate([y for y, _ in parts]), np.concatenate([x for _, x in parts]))
+    for rows in stream:
+        for key, own in rows.groupby(["batch", "block"], sort=False):
+            if parts and key != last:
+                yield joined()
+                parts = []
+            last = key
+            parts.append((own["label"].to_numpy(np.float64), np.stack(own["features"]).astype(np.float64)))
+    if parts:
+        yield joined()
+
+
+def flat(values: np.ndarray) -> np.ndarray:
+    return np.ravel(values).astype(np.float64)
+
+
+def spread_total(own: DataFrame) -> Total:
+    """Sums over the blocks of ``own``, a kept table with a partition for each."""
+
+    def total(f):
+        def sums(stream: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, block, y, x in blocks_of(stream):
+                yield pd.DataFrame({"block": [block], "part": [flat(f(y, x))]})
+        parts = own.mapInPandas(sums, "block long, part array<double>").toPandas().sort_values("block")
+        return reduce(np.add, map(np.asarray, parts["part"]))
+    return total
+
+
+def small_batches(learner: Learner, steps: list[tuple[int, int]], state: np.ndarray):
+    """The learner's way through batches of one block, as a function of their rows."""
+
+    def run(stream: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, current = blocks_of(stream), state
+        for batch, points in steps:
+            own = next(rows) if points else None
+            current, model = learner.learn(current, batch, points, lambda f, own=own: flat(f(*own[2:])))
+            yield model.assign(state=[current.ravel()] * len(model))
     return run
 
 
-def ordered_fold(rows: DataFrame, batches: DataFrame, init_state,
-                 local_step: Callable, out_schema: str, state_of: Callable,
-                 spark_step: Callable | None = None, budget_rows: int = DEFAULT_BUDGET_ROWS,
-                 batch_col: str = "batch") -> DataFrame:
-    """Fold ``local_step`` over the batches of ``batches`` in order.
-
-    ``rows`` holds the learner's input tagged with ``batch_col``; every batch
-    listed in ``batches`` is visited, with or without rows.
-    ``local_step(state, batch, pdf) -> (state, out_rows)`` runs inside a
-    task; ``state_of(out_pdf)`` recovers the state after the last batch of a
-    chunk from its output; ``spark_step(state, batch, df)`` handles a batch
-    over budget.  Returns the union of all output rows."""
-    marked = rows.withColumn("_row", F.lit(True)).unionByName(
-        batches.select(batch_col).withColumn("_row", F.lit(False)), allowMissingColumns=True)
-    sizes = [(int(r[batch_col]), int(r["n"])) for r in
-             marked.groupBy(batch_col).agg(F.count(F.lit(1)).alias("n")).orderBy(batch_col).collect()]
-    state = init_state
-    outputs = []
-    for lo, hi, oversized in plan_chunks(sizes, budget_rows):
-        part = marked.filter(F.col(batch_col).between(lo, hi))
-        if oversized and spark_step is not None:
-            state, out = spark_step(state, lo, part.filter("_row").drop("_row"))
+def fold_batches(points: DataFrame, batches: DataFrame, learner: Learner, state: np.ndarray,
+                 block_rows: int = BLOCK_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The learner's model after every batch of ``batches`` (batch), in order,
+    from ``points`` (line_id, batch, label, features) and the starting ``state``.
+
+    Batches without points are visited too.  The result is stored."""
+    spark = points.sparkSession
+    points = stored_table(points.select("line_id", F.col("batch").cast("long"), F.col("label").cast("double"), "features"), "batch")
+    sizes = points.groupBy("batch").agg(F.count("*").alias("points"))
+    plan = batches.select(F.col("batch").cast("long")).distinct().join(sizes, "batch", "left").fillna(0).orderBy("batch").collect()
+    steps = [(r["batch"], r["points"], min(MOST_BLOCKS, -(-r["points"] // block_rows))) for r in plan]  # one for each batch
+    block = lambda blocks: F.pmod(F.xxhash64("line_id"), F.lit(max(1, blocks)))
+    chunks, at = [], 0
+    while at < len(steps):
+        batch, count, blocks = steps[at]
+        if blocks > 1:
+            own = (points.filter(F.col("batch") == batch).withColumn("block", block(blocks)).repartition(blocks, "block")
+                   .sortWithinPartitions("block", "line_id").select("batch", "block", "label", "features").persist())
+            state, model = learner.learn(state, batch, count, spread_total(own))
+            own.unpersist()
+            chunks.append(spark.createDataFrame(model, learner.schema))
+            at += 1
+            continue
+        end, rows = at, 0
+        while end < len(steps) and steps[end][2] <= 1 and (rows := rows + steps[end][1]) <= chunk_rows:
+            end += 1
+        end = max(end, at + 1)
+        run = small_batches(learner, [s[:2] for s in steps[at:end]], state)
+        if any(s[1] for s in steps[at:end]):
+            own = points.filter(F.col("batch").between(batch, steps[end - 1][0])).withColumn("block", block(1)).coalesce(1)
+            own = own.sortWithinPartitions("batch", "line_id").select("batch", "block", "label", "features")
+            out = materialize(own.mapInPandas(run, f"{learner.schema}, state array<double>"))
+            last = out.filter(F.col("batch") == steps[end - 1][0]).select("state").first()[0]
         else:
-            run = _chunk_runner(state, local_step, batch_col)
-            out = materialize(part.groupBy(F.lit(lo).alias("_chunk")).applyInPandas(run, out_schema))
-            last = out.filter(F.col(batch_col) == hi).toPandas()
-            state = state_of(last)
-        outputs.append(out)
-    if not outputs:
-        return rows.sparkSession.createDataFrame([], out_schema)
-    result = outputs[0]
-    for more in outputs[1:]:
-        result = result.unionByName(more)
-    return result
+            models = pd.concat(run(iter(())))
+            out, last = spark.createDataFrame(models.drop(columns="state"), learner.schema), models["state"].iloc[-1]
+        state = np.array(last).reshape(np.shape(state))
+        chunks.append(out.drop("state"))
+        at = end
+    return reduce(DataFrame.unionByName, chunks) if chunks else spark.createDataFrame([], learner.schema)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .fold import Total
 from .moments import packed_moments, unpack
 
 TOLERANCE = 1e-3
@@ -74,6 +75,34 @@ def descend(a: np.ndarray, iterations, steps, theta0: np.ndarray | None = None,
     return (runs, theta.T.copy(), peak) if with_peak else (runs, theta.T.copy())
 
 
+class OnlineLinearLearner:
+    """Linear models before and after every batch, for :func:`operators.fold.fold_batches`.
+
+    Each batch continues from the weights before it; the intercept restarts at 1.
+    The state holds the weights, the intercept and the points learned so far."""
+
+    schema = ("batch long, points long, nlp_before long, nlp long, iterations_run int, "
+              "intercept_before double, weights_before array<double>, intercept double, weights array<double>")
+
+    def __init__(self, iterations: int, step: float):
+        self.iterations, self.step = iterations, step
+
+    def learn(self, state: np.ndarray, batch: int, points: int, total: Total) -> tuple[np.ndarray, pd.DataFrame]:
+        weights, intercept, nlp, runs = state[:-2], state[-2], int(state[-1]), 0
+        theta = state[:-1]
+        if points:
+            def moments(y, x):
+                u = np.c_[x, np.ones(len(y)), y]
+                with np.errstate(all="ignore"):
+                    return u.T @ u
+            a = total(moments).reshape(len(weights) + 2, -1)
+            steps, thetas = descend(a, [self.iterations], [self.step], theta0=np.append(weights, 1.0))
+            runs, theta = int(steps[0]), thetas[0]
+        return np.append(theta, nlp + points), pd.DataFrame({
+            "batch": [batch], "points": [points], "nlp_before": [nlp], "nlp": [nlp + points], "iterations_run": [runs],
+            "intercept_before": [intercept], "weights_before": [weights], "intercept": [theta[-1]], "weights": [theta[:-1]]})
+
+
 def _fit_groups(keys, ids, tol):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         row = pdf.iloc[0]

@@ -7,8 +7,6 @@ after every batch as a versioned table, and the scored test points.
 - Online linear regression predicts a batch's test points with the model
   from before the batch, then refits on the batch's training points from
   ``[previous weights, intercept 1.0]`` (the intercept restarts each batch).
-  Its training input is reduced to one moment matrix per batch by a single
-  distributed pass, so the fold itself only touches model-sized numbers.
 - Online logistic regression and k-means first update on the batch's
   training points, then score its test points with the updated model.
 """
@@ -16,7 +14,6 @@ after every batch as a versioned table, and the scored test points.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +21,9 @@ from ..functions.errors import absolute_error, relative_error
 from ..functions.formatting import clock_text, padded_label
 from ..operators import kmeans as km
 from ..operators import logistic as lg
-from ..operators.fold import DEFAULT_BUDGET_ROWS, ordered_fold
-from ..operators.linear import descend, predict
-from ..operators.moments import packed_moments, unpack
+from ..operators.fold import fold_batches
+from ..operators.linear import OnlineLinearLearner, predict
 from ..operators.scoring import join_models
-from ..session import materialize
 from ..sources.feeds import (USED_REGRESSION_SQL, BATCH_SECONDS, CLASS_FEATURES, REGRESSION_FEATURES,
                              VECTOR_DIMENSION, batched_sql, class_points, feed_batches,
                              regression_points, vector_test_points, vector_training_points)
@@ -37,51 +32,14 @@ LINEAR_ITERATIONS = 10
 LINEAR_STEP = 3e-10
 LINEAR_FRACTION = 1.0
 
-LINEAR_SCHEMA = ("batch long, points long, nlp_before long, nlp long, iterations_run int, "
-                 "intercept_before double, weights_before array<double>, "
-                 "intercept double, weights array<double>")
-
 
 # ---------------------------------------------------------------- linear
 
-#: Batches for one task; each brings a matrix of second moments of some 34 kB.
-MOMENT_ROWS = 5_000
-
-def linear_step(iterations: int, step: float, width: int):
-    def run(state, batch: int, pdf: pd.DataFrame):
-        weights, intercept, nlp = state
-        points, runs = 0, 0
-        new_w, new_b = weights, intercept
-        if len(pdf) and not pd.isna(pdf["dim"].iloc[0]):
-            a = unpack(int(pdf["dim"].iloc[0]), pdf["tri"].iloc[0])
-            points = int(round(a[width, width]))
-            if points > 0:
-                start = np.append(np.asarray(weights, dtype=np.float64), 1.0)
-                r, th = descend(a, [iterations], [step], theta0=start)
-                runs = int(r[0])
-                new_w, new_b = th[0][:-1], float(th[0][-1])
-        out = pd.DataFrame({
-            "batch": [batch], "points": [points], "nlp_before": [nlp], "nlp": [nlp + points],
-            "iterations_run": [runs], "intercept_before": [float(intercept)],
-            "weights_before": [np.asarray(weights, dtype=np.float64)],
-            "intercept": [float(new_b)], "weights": [np.asarray(new_w, dtype=np.float64)]})
-        return (new_w, new_b, nlp + points), out
-    return run
-
-
-def _linear_state(pdf: pd.DataFrame):
-    row = pdf.iloc[0]
-    return np.asarray(row["weights"], dtype=np.float64), float(row["intercept"]), int(row["nlp"])
-
-
 def online_linear_models(feed: DataFrame, iterations: int = LINEAR_ITERATIONS,
                          step: float = LINEAR_STEP, width: int = REGRESSION_FEATURES) -> DataFrame:
     """Model before and after every batch of the feed (one row per batch)."""
     train = regression_points(feed, width).filter(F.col("stream") == "train")
-    moments = materialize(packed_moments(train, ["batch"]))
-    init = (np.zeros(width), 0.0, 0)
-    return ordered_fold(moments, feed_batches(feed), init, linear_step(iterations, step, width),
-                        LINEAR_SCHEMA, _linear_state, budget_rows=MOMENT_ROWS)
+    return fold_batches(train, feed_batches(feed), OnlineLinearLearner(iterations, step), np.zeros(width + 2))
 
 
 def online_linear_fit(models: DataFrame) -> DataFrame:
@@ -151,46 +109,11 @@ def batch_labels(report: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- logistic
 
-LOGISTIC_SCHEMA = "batch long, points long, iterations_run int, weights array<double>"
-
-
-def _stack(features, width: int) -> np.ndarray:
-    if len(features) == 0:
-        return np.zeros((0, width))
-    return np.vstack([np.asarray(f, dtype=np.float64) for f in features])
-
-
-def logistic_step(width: int, iterations: int, step: float):
-    def run(theta, batch: int, pdf: pd.DataFrame):
-        x = _stack(list(pdf["features"]), width)
-        y = pdf["label"].to_numpy(dtype=np.float64) if len(pdf) else np.zeros(0)
-        new, runs = lg.descend(x, y, theta, iterations, step)
-        out = pd.DataFrame({"batch": [batch], "points": [len(pdf)], "iterations_run": [runs],
-                            "weights": [new]})
-        return new, out
-    return run
-
-
-def logistic_spark_step(width: int, iterations: int, step: float):
-    def run(theta, batch: int, df: DataFrame):
-        new, runs = lg.spark_descend(df, theta, iterations, step)
-        n = df.count()
-        out = df.sparkSession.createDataFrame(
-            [(batch, n, runs, [float(v) for v in new])], LOGISTIC_SCHEMA)
-        return new, out
-    return run
-
-
 def online_logistic_models(feed: DataFrame, width: int = CLASS_FEATURES,
-                           iterations: int = lg.ITERATIONS, step: float = lg.STEP,
-                           budget_rows: int = DEFAULT_BUDGET_ROWS) -> DataFrame:
+                           iterations: int = lg.ITERATIONS, step: float = lg.STEP) -> DataFrame:
     """Weights after every batch of the class feed."""
-    train = class_points(feed, width).filter("trainable").select("batch", "label", "features")
-    return ordered_fold(train, feed_batches(feed), np.zeros(width),
-                        logistic_step(width, iterations, step), LOGISTIC_SCHEMA,
-                        lambda pdf: np.asarray(pdf["weights"].iloc[0], dtype=np.float64),
-                        spark_step=logistic_spark_step(width, iterations, step),
-                        budget_rows=budget_rows)
+    train = class_points(feed, width).filter("trainable")
+    return fold_batches(train, feed_batches(feed), lg.LogisticLearner(iterations, step), np.zeros(width))
 
 
 def online_logistic_regression(feed: DataFrame, models: DataFrame, width: int = CLASS_FEATURES,
@@ -224,57 +147,17 @@ def stream_preview(scored: DataFrame, rows: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-KMEANS_SCHEMA = ("batch long, cluster int, center array<double>, weight double, points long, "
-                 "center_before array<double>, split boolean, heavy int, light int, "
-                 "split_weight double")
-
-
-def kmeans_step(width: int, decay: float):
-    def run(state, batch: int, pdf: pd.DataFrame):
-        centers, weights = state
-        x = _stack(list(pdf["features"]), width)
-        c, w, counts, split = km.local_update(centers, weights, x, decay)
-        k = len(w)
-        out = pd.DataFrame({
-            "batch": [batch] * k, "cluster": np.arange(k, dtype=np.int32),
-            "center": list(c), "weight": w, "points": counts,
-            "center_before": list(np.asarray(centers, dtype=np.float64)),
-            "split": [split is not None] * k,
-            "heavy": pd.array([split[0] if split else None] * k, dtype="Int32"),
-            "light": pd.array([split[1] if split else None] * k, dtype="Int32"),
-            "split_weight": pd.array([split[2] if split else None] * k, dtype="Float64")})
-        return (c, w), out
-    return run
-
-
-def kmeans_spark_step(decay: float):
-    def run(state, batch: int, df: DataFrame):
-        centers, weights = state
-        c, w, counts, split = km.spark_update(df, centers, weights, decay)
-        rows = [(batch, j, [float(v) for v in c[j]], float(w[j]), int(counts[j]),
-                 [float(v) for v in centers[j]], split is not None,
-                 split[0] if split else None, split[1] if split else None,
-                 float(split[2]) if split else None) for j in range(len(w))]
-        return (c, w), df.sparkSession.createDataFrame(rows, KMEANS_SCHEMA)
-    return run
-
-
-def _kmeans_state(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("cluster")
-    return (np.vstack([np.asarray(c, dtype=np.float64) for c in pdf["center"]]),
-            pdf["weight"].to_numpy(dtype=np.float64))
+def start_state(centers: DataFrame) -> np.ndarray:
+    """Starting state of the learner from ``centers`` (cluster, center, weight)."""
+    return np.array([[r["weight"], *r["center"]] for r in centers.orderBy("cluster").collect()], dtype=np.float64)
 
 
 def online_kmeans_models(feed: DataFrame, seeds: DataFrame, width: int = VECTOR_DIMENSION,
-                         decay: float = km.DECAY, budget_rows: int = DEFAULT_BUDGET_ROWS) -> DataFrame:
+                         decay: float = km.DECAY) -> DataFrame:
     """Centres and weights after every batch of the vector feed."""
-    start = seeds.orderBy("cluster").collect()
-    init = (np.vstack([np.asarray(r["center"], dtype=np.float64) for r in start]),
-            np.array([float(r["weight"]) for r in start]))
-    train = vector_training_points(feed, width).select("batch", "features")
-    return ordered_fold(train, feed_batches(feed), init, kmeans_step(width, decay),
-                        KMEANS_SCHEMA, _kmeans_state, spark_step=kmeans_spark_step(decay),
-                        budget_rows=budget_rows)
+    start = start_state(seeds)
+    train = vector_training_points(feed, width).withColumn("label", F.lit(0.0))
+    return fold_batches(train, feed_batches(feed), km.KMeansLearner(len(start), decay), start)
 
 
 def online_kmeans_fit(models: DataFrame) -> DataFrame:

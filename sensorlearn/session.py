@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark import StorageLevel
@@ -63,6 +64,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def stored_table(df: DataFrame, order: str) -> DataFrame:
+    """``df`` computed once, in files sorted by ``order``, so that a filter on it
+    reads the files it needs only.  Without a checkpoint folder the rows are persisted."""
+    folder = checkpoint_dir(df.sparkSession)
+    df = df.repartitionByRange(order).sortWithinPartitions(order)
+    if not folder:
+        return materialize(df)
+    path = f"{folder.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -93,16 +93,44 @@ def test_logistic_golden():
     assert none == 0
 
 
-def test_logistic_spark_step_matches_local(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(60, 3))
-    y = (x @ np.array([1.0, -2.0, 0.5]) > 0).astype(float)
-    df = spark.createDataFrame([(float(a), [float(v) for v in b]) for a, b in zip(y, x)],
-                               "label double, features array<double>")
-    local, r1 = lg.descend(x, y, np.array([0.1, 0.0, -0.1]))
-    dist, r2 = lg.spark_descend(df, np.array([0.1, 0.0, -0.1]))
-    assert r1 == r2
-    assert dist == pytest.approx(local, rel=1e-9)
+def _batches(spark, rng, sizes, width):
+    """Points of several batches, made up for the test, and all batch numbers."""
+    rows, lid = [], 0
+    for batch, n in sizes.items():
+        for _ in range(n):
+            x = rng.normal(size=width)
+            rows.append((lid, batch, float(x.sum() > 0), [float(v) for v in x]))
+            lid += 1
+    return (spark.createDataFrame(rows, "line_id long, batch long, label double, features array<double>"),
+            spark.createDataFrame([(b,) for b in sizes], "batch long"))
+
+
+SIZES = {1: 3, 2: 0, 3: 90, 5: 2, 6: 40, 7: 0, 9: 1}
+
+
+@pytest.mark.parametrize("kind", ["logistic", "kmeans", "linear"])
+def test_fold_over_many_tasks(spark, kind):
+    from sensorlearn.operators.fold import fold_batches
+    from sensorlearn.operators.linear import OnlineLinearLearner
+    points, batches = _batches(spark, np.random.default_rng(1), SIZES, 3)
+    learner, start = {
+        "logistic": (lg.LogisticLearner(), np.array([0.1, 0.0, -0.1])),
+        "kmeans": (km.KMeansLearner(4, 0.9), np.c_[np.zeros(4), np.random.default_rng(2).normal(size=(4, 3))]),
+        "linear": (OnlineLinearLearner(10, 0.01), np.zeros(5))}[kind]
+    runs = [fold_batches(df, batches, learner, start, block_rows=30, chunk_rows=rows).toPandas().sort_values(["batch"])
+            for df, rows in ((points, 1000), (points.repartition(5), 2))]
+    first = runs[0].astype(str).sort_values(list(runs[0].columns)).to_numpy().tolist()
+    assert all(first == r.astype(str).sort_values(list(r.columns)).to_numpy().tolist() for r in runs[1:])
+    state, rows = start, points.toPandas()
+    for batch in sorted(SIZES):
+        own = rows[rows["batch"] == batch]
+        y, x = own["label"].to_numpy(), np.array(own["features"].tolist()).reshape(-1, 3)
+        state, model = learner.learn(state, batch, len(own), lambda f, y=y, x=x: f(y, x))
+        got = runs[0][runs[0]["batch"] == batch]
+        got = got.sort_values("cluster") if kind == "kmeans" else got
+        for column in ("weights", "iterations_run", "points", "nlp", "center", "weight", "intercept"):
+            if column in model:
+                assert np.array(got[column].tolist(), float) == pytest.approx(np.array(model[column].tolist(), float), rel=1e-9)
 
 
 def _kmeans_run(decay):
@@ -142,19 +170,6 @@ def test_kmeans_split_and_tie():
     assert km.assign(np.array([[1.0, 1.0]]), np.array([[0, 0], [2, 2]], float))[0] == 0
 
 
-def test_kmeans_spark_update_matches_local(spark):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(50, 3))
-    c0 = rng.normal(size=(4, 3))
-    w0 = np.array([1.0, 0.0, 5.0, 2.0])
-    df = spark.createDataFrame([([float(v) for v in r],) for r in x], "features array<double>")
-    a = km.local_update(c0, w0, x, 0.9)
-    b = km.spark_update(df, c0, w0, 0.9)
-    assert a[0] == pytest.approx(b[0], rel=1e-12)
-    assert list(a[1]) == pytest.approx(list(b[1]))
-    assert list(a[2]) == list(b[2])
-
-
 def test_kmeans_weights_add_up_with_decay_one():
     rng = np.random.default_rng(3)
     c = rng.normal(size=(5, 4))
@@ -167,21 +182,6 @@ def test_kmeans_weights_add_up_with_decay_one():
         assert w.sum() == pytest.approx(seen)
 
 
-def test_logistic_batch_descend_paths_agree(spark):
-    rng = np.random.default_rng(8)
-    x = rng.normal(size=(40, 3))
-    y = (x[:, 0] - x[:, 2] > 0).astype(float)
-    df = spark.createDataFrame([(float(a), [float(v) for v in b]) for a, b in zip(y, x)],
-                               "label double, features array<double>")
-    start = np.array([0.2, -0.1, 0.0])
-    one_task = lg.batch_descend(df, start)
-    per_step = lg.batch_descend(df, start, budget_rows=10)
-    assert one_task[1] == per_step[1] and one_task[2] == per_step[2] == 40
-    assert one_task[0] == pytest.approx(per_step[0], rel=1e-9)
-    empty = lg.batch_descend(df.limit(0), start)
-    assert empty[1] == 0 and list(empty[0]) == list(start)
-
-
 def _points_df(spark, rng, n, w):
     x = rng.normal(10, 3, size=(n, w))
     y = x @ rng.normal(0.3, 0.1, w) + rng.normal(0, 0.5, n)

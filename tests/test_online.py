@@ -282,36 +282,3 @@ def test_online_linear_weight_drift(spark):
     got = {r.batch: r for r in on.online_linear_weight_drift(models).collect()}
     assert got[1].weight_drift == 5.0 and got[1].intercept_change == 1.5
     assert got[2].weight_drift == 0.0 and got[2].intercept_change == 0.0
-
-
-def test_oversized_batches_take_the_distributed_step(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    cls = spark.read.parquet(f"{folder}/class_feed.parquet")
-    vec = spark.read.parquet(f"{folder}/vector_feed.parquet")
-    seeds = spark.read.parquet(f"{folder}/kmeans_seeds.parquet")
-    # Logistic steps on unscaled features amplify rounding from batch to
-    # batch, so each batch is checked from the same starting weights.
-    from sensorlearn.operators import logistic as lg
-    a = {r.batch: r for r in on.online_logistic_models(cls).collect()}
-    b = {r.batch: r for r in on.online_logistic_models(cls, budget_rows=1).collect()}
-    assert a.keys() == b.keys()
-    assert [(a[k].points, a[k].iterations_run) for k in sorted(a)] == \
-        [(b[k].points, b[k].iterations_run) for k in sorted(b)]
-    train = fd.class_points(cls).filter("trainable")
-    before = np.zeros(5)
-    for k in sorted(a):
-        batch = train.filter(F.col("batch") == k)
-        if a[k].points:
-            dist, runs = lg.spark_descend(batch, before)
-            assert runs == a[k].iterations_run
-            # 50 steps on unscaled features turn last-bit differences of the
-            # two summation orders into about 1e-8 relative.
-            assert list(dist) == pytest.approx(list(a[k].weights), rel=1e-6, abs=1e-12)
-        before = np.asarray(a[k].weights)
-    c = {(r.batch, r.cluster): r for r in on.online_kmeans_models(vec, seeds).collect()}
-    d = {(r.batch, r.cluster): r for r in on.online_kmeans_models(vec, seeds, budget_rows=1).collect()}
-    assert c.keys() == d.keys()
-    for k in c:
-        assert c[k].points == d[k].points and c[k].split == d[k].split
-        assert list(c[k].center) == pytest.approx(list(d[k].center), rel=1e-9, abs=1e-12)
-        assert c[k].weight == pytest.approx(d[k].weight)
