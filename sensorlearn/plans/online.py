@@ -63,13 +63,13 @@ def online_linear_predict(feed: DataFrame, models: DataFrame) -> DataFrame:
 def online_linear_regression(feed: DataFrame, models: DataFrame,
                              iterations: int = LINEAR_ITERATIONS, step: float = LINEAR_STEP,
                              fraction: float = LINEAR_FRACTION,
-                             width: int = REGRESSION_FEATURES) -> DataFrame:
+                             width: int = REGRESSION_FEATURES, seconds: int = BATCH_SECONDS) -> DataFrame:
     """The per-point prediction report of the online regression job."""
     scored = online_linear_scored(feed, models, width)
     return scored.select(
         "line_id", "batch", "o", "p", absolute_error("o", "p").alias("ae"),
         relative_error("o", "p").alias("re"), F.col("nlp_before").alias("nlp"),
-        clock_text((F.col("batch") - 1) * BATCH_SECONDS).alias("time"),
+        clock_text((F.col("batch") - 1) * seconds).alias("time"),
         F.lit(width).alias("features"), F.lit(iterations).alias("iter"),
         F.lit(float(step)).alias("step"), F.lit(float(fraction)).alias("batch_fraction"),
         F.col("features").alias("x"))
@@ -139,10 +139,13 @@ def stream_preview(scored: DataFrame, rows: int = 10) -> DataFrame:
 
     ``row_number() <= n`` lets Spark keep only the first ``n`` rows per
     batch in each task before the shuffle."""
+    return first_of_batches(scored, rows).select("batch", "rank", "line_id", "label", "class")
+
+
+def first_of_batches(scored: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` rows of every batch in input order, with their ``rank``."""
     w = Window.partitionBy("batch").orderBy("modified", "file_name", "line_no")
-    return (scored.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= rows)
-            .select("batch", F.col("rank").cast("int"), "line_id", "label", "class"))
+    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= rows)
 
 
 # ---------------------------------------------------------------- k-means
@@ -164,15 +167,22 @@ def online_kmeans_fit(models: DataFrame) -> DataFrame:
     return models.select("batch", "cluster", "center", "weight", "points")
 
 
-def online_kmeans(feed: DataFrame, models: DataFrame, width: int = VECTOR_DIMENSION) -> DataFrame:
-    """Test points assigned to the nearest centre after their batch."""
+def online_kmeans(feed: DataFrame, models: DataFrame, width: int = VECTOR_DIMENSION,
+                  with_order: bool = False) -> DataFrame:
+    """Test points assigned to the nearest centre after their batch; ``with_order``
+    adds their place in the input and the distance."""
     centers = models.groupBy("batch").agg(
         F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("_c")).select(
         "batch", F.transform("_c", lambda e: e["center"]).alias("centers"))
     test = vector_test_points(feed, width)
     joined = join_models(test, centers, ["batch"], array_col="centers")
-    return joined.select("line_id", "batch", "label",
-                         km.nearest(F.col("centers"), "features").cast("int").alias("cluster"))
+    cluster = km.nearest(F.col("centers"), "features").cast("int")
+    scored = joined.select("line_id", "batch", "label", cluster.alias("cluster"), "centers", "features", "modified", "file_name", "line_no")
+    if not with_order:
+        return scored.select("line_id", "batch", "label", "cluster")
+    square = F.zip_with(F.get("centers", "cluster"), "features", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(square, F.lit(0.0), lambda total, x: total + x))
+    return scored.withColumn("distance", distance).drop("centers", "features")
 
 
 def kmeans_assignment_counts(assigned: DataFrame) -> DataFrame:

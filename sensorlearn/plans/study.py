@@ -16,7 +16,7 @@ Flow, with one pass over the training data for the whole study:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.errors import is_finite, is_zero, relative_error
@@ -26,7 +26,8 @@ from ..operators.grid import PARAMETER_GRID_SQL, matching_plans, parameter_grid
 from ..operators.linear import duck_descent_sql, fit_grid, predict
 from ..operators.scoring import join_models, keep
 from ..sources.datasets import DATASET, KEPT_POINTS_SQL, KEYED_LINES_SQL, TEST, TRAIN, datasets, kept_points
-from ..sources.sinks import write_partitioned_reports
+from ..sources.datasets import read_reports, report_file
+from ..sources.sinks import report_lines, write_files
 
 GRID_KEY = ["exp", "w", "plan_id", "i", "k"]
 MODEL_COLS = ["exp", "w", "plan_id", "b", "i", "k", "s", "iterations_run", "intercept", "weights"]
@@ -188,11 +189,25 @@ def study_summary(sweep: DataFrame) -> DataFrame:
                         F.col("mre").alias("Relative Error"))
 
 
+STUDY_COLUMNS = ["b", "w", "i", "s", "re_1", "mre"]
+
+
 def write_study_reports(sweep: DataFrame, root: str) -> None:
-    """One ``;``-separated report per dataset folder with header
-    ``b;w;i;s;re_1;mre``; rerunning replaces only the datasets written."""
-    write_partitioned_reports(sweep.select("exp", "b", "w", "i", "s", "re_1", "mre"), root,
-                              "paramStudy")
+    """One ``;``-separated report ``exp_<exp>/w_<0000>/paramStudy/report.csv`` per
+    dataset; rerunning replaces the reports of the datasets written."""
+    file = report_file("paramStudy")
+    headers = sweep.select(*DATASET).distinct().select(
+        file.alias("file"), F.lit(0).alias("place"), F.lit(";".join(STUDY_COLUMNS)).alias("line"))
+    write_files(headers.unionByName(report_lines(sweep, file, STUDY_COLUMNS)), root, "place")
+
+
+def read_study_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all study reports under ``root``: folder, header and the values as written."""
+    lines = read_reports(spark, root, "paramStudy")
+    value = lambda k, kind: F.when(F.get("fields", F.lit(k)) != "", F.get("fields", F.lit(k))).cast(kind)
+    kinds = ["double", "int", "int", "double", "double", "double"]
+    return lines.filter("line_no > 0").withColumn("fields", F.split("line", ";")).select(
+        "folder", "header", *(value(k, kind).alias(c) for k, (c, kind) in enumerate(zip(STUDY_COLUMNS, kinds, strict=True))))
 
 
 # DuckDB statement of the window sweep: the grid matched to every dataset,

@@ -8,12 +8,15 @@ per text line: ``line_id``, ``file_path`` (relative to the dataset root),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.formatting import padded_label
 from ..functions.text import with_decoded_point
 from ..functions.text import DUCK_DECODE_POINTS_SQL as _DUCK_DECODE
 from ..operators.ranking import sequence_number
+from ..session import materialize
+from .sinks import write_files
 
 PATH_PATTERN = r"^exp_([^/]+)/w_([0-9]+)/(pre_training|pre_test)/[^/]+$"
 FOLDER_PATTERN = r"^([^/]+/[^/]+/[^/]+)/"
@@ -23,21 +26,55 @@ DATASET = ["exp", "w"]
 FOLDER = ["exp", "w", "role"]
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``lines`` (file_name, block_start, line and others), as read from text files,
+    with ``line_no`` from 0 and a ``line_id`` made of both; stored.
+
+    Large files are read by several tasks, block by block.  A line's number is its
+    place in its block after the lines of all earlier blocks of the file."""
+    lines = materialize(lines.withColumn("at", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "block_start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = lines.join(blocks, ["file_name", "block_start"]).withColumn("line_no", F.col("at") - F.col("first") + F.col("before"))
+    return numbered.withColumn("line_id", F.xxhash64("file_name", "line_no")).drop("at", "first", "n", "before", "block_start")
+
+
+def text_lines(reader, path: str) -> DataFrame:
+    """Lines under ``path`` with their file, its time and the block they were read from."""
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"))
+
+
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The line table of a folder tree ``<root>/exp_*/w_*/<role>/<files>``.
-
-    Each file's lines keep their position through ``line_no``; the path is
-    made relative to ``root``.  Files are read whole by one task each, which
-    keeps line numbers exact."""
-    root = root.rstrip("/")
-    files = (spark.read.text(f"{root}/exp_*/w_*/*/*", wholetext=True)
-             .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value")))
-    exploded = files.select(
-        F.regexp_extract("abs_path", r"(exp_[^/]+/w_[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line_no", "line"))
-    return exploded.select(
-        F.xxhash64("file_path", "line_no").alias("line_id"), "file_path",
-        F.col("line_no").cast("long"), "line")
+    """The line table of a folder tree ``<root>/exp_*/w_*/<role>/<files>``:
+    line_id, file_path (relative to ``root``), line_no, line."""
+    lines = with_line_numbers(text_lines(spark.read, f"{root.rstrip('/')}/exp_*/w_*/*"))
+    # Paths come as URIs, in which some characters are escaped.
+    path = F.url_decode(F.replace(F.regexp_extract("file_name", r"(exp_[^/]+/w_[^/]+/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    return lines.select("line_id", path.alias("file_path"), "line_no", "line")
+
+
+def write_text_tree(lines: DataFrame, root: str) -> int:
+    """Write ``lines`` (file_path, line_no, line) as text files under their paths, and
+    return how many.  Lines with a line break inside are left out: no file can hold them."""
+    return write_files(lines.filter(~F.contains("line", F.lit("\n"))).select(F.col("file_path").alias("file"), "line", "line_no"),
+                       root, "line_no")
+
+
+def report_file(name: str) -> Column:
+    """File of a dataset's report: ``exp_<exp>/w_<0000>/<name>/report.csv``."""
+    return F.concat(F.lit("exp_"), "exp", F.lit("/"), padded_label("w_", "w"), F.lit(f"/{name}/report.csv"))
+
+
+def read_reports(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All lines of the reports ``name`` of the datasets under ``root``: folder
+    (``exp_<exp>/w_<0000>``), header (the report's first line), line_no, line."""
+    lines = with_line_numbers(text_lines(spark.read, f"{root.rstrip('/')}/exp_*/w_*/{name}"))
+    headers = lines.filter("line_no = 0").select("file_name", F.col("line").alias("header"))
+    path = F.url_decode(F.replace(F.regexp_extract("file_name", r"(exp_[^/]+/w_[^/]+)/[^/]+/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
+    return lines.join(headers, "file_name").select(path.alias("folder"), "header", "line_no", "line")
 
 
 def with_dataset_keys(lines: DataFrame) -> DataFrame:

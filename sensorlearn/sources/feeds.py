@@ -42,7 +42,8 @@ def batch_of(modified: str = "modified", start: datetime = STREAM_START,
 
 def with_batch(feed: DataFrame, start: datetime = STREAM_START,
                seconds: int = BATCH_SECONDS) -> DataFrame:
-    return feed.withColumn("batch", batch_of("modified", start, seconds))
+    """``feed`` with the batch of each line; one that is cut into batches stays as it is."""
+    return feed if "batch" in feed.columns else feed.withColumn("batch", batch_of("modified", start, seconds))
 
 
 def paired_microbatches(feed: DataFrame, name: str, start: datetime = STREAM_START,

@@ -48,11 +48,11 @@ def test_study_reports_per_dataset(spark, scratch):
     out = os.path.join(scratch, "out")
     st.write_study_reports(sweep, out)
     st.write_study_reports(sweep.filter(F.col("exp") == "lux"), out)
-    parts = glob.glob(f"{out}/paramStudy/exp_dir=exp_lux/w_dir=w_0002/*.csv")
+    parts = glob.glob(f"{out}/exp_lux/w_0002/paramStudy/*.csv")
     assert len(parts) == 1
     with open(parts[0]) as fh:
         assert fh.readline().strip() == "b;w;i;s;re_1;mre"
-    assert glob.glob(f"{out}/paramStudy/exp_dir=exp_hum_n1/w_dir=w_0010/*.csv")
+    assert glob.glob(f"{out}/exp_hum_n1/w_0010/paramStudy/*.csv")
 
 
 def test_report_round_trip(spark, scratch):
@@ -83,7 +83,7 @@ def test_jobs_write_their_side_outputs(spark, data_root, scratch):
     sweep = jobs.window_sweep_study(spark, folder, out_root=scratch)
     bad = spark.read.parquet(f"{scratch}/quarantine")
     assert set(bad.columns) >= {"line_id", "reason"} and sweep.count() > 0
-    assert glob.glob(f"{scratch}/paramStudy/exp_dir=*/w_dir=*/*.csv")
+    assert glob.glob(f"{scratch}/exp_*/w_*/paramStudy/*.csv")
     fit = jobs.online_kmeans_fit(spark, folder, out_root=f"{scratch}/km")
     store = ModelStore(spark, f"{scratch}/km/models")
     first = fit.agg(F.min("batch")).first()[0]

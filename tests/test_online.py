@@ -123,7 +123,7 @@ def test_online_linear_stream_equals_replay(spark, scratch):
     first = report.filter(F.col("batch") == 1).collect()
     assert first and all(r.p == 0.0 for r in first)
     files = sorted(os.listdir(f"{scratch}/out"))
-    assert files == ["pred_0001", "pred_0002", "pred_0003", "pred_0004", "pred_0005"]
+    assert files == ["pred_0001", "pred_0002", "pred_0003", "pred_0004", "pred_0005", "scored"]
     import glob
     part = glob.glob(f"{scratch}/out/pred_0002/*.csv")
     assert len(part) == 1
