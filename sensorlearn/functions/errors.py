@@ -37,6 +37,17 @@ def relative_error(o: Column | str, p: Column | str) -> Column:
             .otherwise(_nan()))
 
 
+def with_infinity(summed: Column, value: Column | str) -> Column:
+    """An aggregate of ``value`` that is NaN if any value is, else +Infinity if any value is."""
+    value = _c(value)
+    return (F.when(F.max(F.isnan(value)), _nan()).when(F.max(value == _inf()), _inf()).otherwise(summed))
+
+
+def mean_error(re: Column | str) -> Column:
+    """Mean of relative errors; one of +Infinity outweighs those of -Infinity."""
+    return with_infinity(F.avg(re), re)
+
+
 def is_zero(o: Column | str) -> Column:
     """Label equal to 0.0 or -0.0."""
     return _c(o) == F.lit(0.0)

@@ -3,26 +3,29 @@
 Each function takes a session and the folder holding the tables
 (``point_lines``, ``study_plans``, ``regression_feed``, ``class_feed``,
 ``vector_feed``, ``kmeans_seeds``, each as ``<name>.parquet``) and returns
-the job's result as a DataFrame.  Jobs that write files put them in a new
-folder under the session's shared checkpoint folder (or ``out_root`` when
-given) and return what they wrote, read back.
+the job's result as a DataFrame.  Jobs that write files put them under
+``out_root``, or else in a folder under the session's shared checkpoint folder
+that is the same in every run over the same tables: a rerun replaces its files.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.formatting import padded_label
 from .plans import experiment as ex
 from .plans import online as on
 from .plans import quality as qa
 from .plans import study as st
-from .session import checkpoint_dir, ensure_importable, spread_small_input
+from .session import checkpoint_dir, ensure_importable, materialize, spread_small_input
 from .sources import datasets as ds
 from .sources import feeds as fd
 from .sources.sinks import read_report, write_report
+from .streaming import jobs as live
 from .streaming.replay import write_prediction_batches
 from .streaming.store import write_versions
 
@@ -48,15 +51,15 @@ def _plans(spark, root):
     return table(spark, root, "study_plans")
 
 
-def output_root(spark: SparkSession, out_root: str | None = None) -> str:
-    """A fresh output folder: ``out_root`` or one under the shared
-    checkpoint folder."""
+def output_root(spark: SparkSession, root: str, out_root: str | None = None) -> str:
+    """Folder for files made from the tables in ``root``: ``out_root`` or one
+    under the shared checkpoint folder."""
     if out_root:
-        return out_root
+        return out_root.rstrip("/")
     base = checkpoint_dir(spark)
     if not base:
         raise ValueError("no output folder given and no spark.checkpoint.dir set")
-    return f"{base.rstrip('/')}/sensorlearn-out/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/sensorlearn-out/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
 # ------------------------------------------------------------- datasets
@@ -104,18 +107,57 @@ def parameter_grid(spark, root):
     return grid(_plans(spark, root))
 
 
+def _sweep(spark, root):
+    return st.window_sweep_study(_lines(spark, root), _plans(spark, root))
+
+
 def window_sweep_study(spark, root, out_root=None):
-    """The window sweep; with ``out_root`` it also writes one report per
-    dataset folder (header ``b;w;i;s;re_1;mre``), replacing earlier ones,
-    and the lines it set aside with their reason (``quarantine``)."""
-    lines = _lines(spark, root)
-    sweep = st.window_sweep_study(lines, _plans(spark, root))
-    if out_root is not None:
-        st.write_study_reports(sweep, out_root)
-        ds.quarantine_bad_lines(lines).write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    """The window sweep.  It also writes one report per dataset folder
+    (header ``b;w;i;s;re_1;mre``), replacing earlier ones, and the lines it set
+    aside with their reason (``quarantine``), if it has a folder for them."""
+    sweep = _sweep(spark, root)
+    if out_root is not None or checkpoint_dir(spark):
+        folder = f"{output_root(spark, root, out_root)}/window_sweep" if out_root is None else out_root
+        sweep = materialize(sweep)
+        st.write_study_reports(sweep, folder)
+        ds.quarantine_bad_lines(_lines(spark, root)).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return sweep
 
 
+def study_report_files(spark, root, out_root=None):
+    """Write the window sweep's report of every dataset, read the files back and
+    return what they hold, once it is known to equal the study."""
+    sweep = materialize(_sweep(spark, root))
+    folder = f"{output_root(spark, root, out_root)}/study_reports"
+    st.write_study_reports(sweep, folder)
+    found = materialize(st.read_study_reports(spark, folder))
+    dataset = F.concat(F.lit("exp_"), "exp", F.lit("/"), padded_label("w_", "w"))
+    rows = lambda df, name: df.agg(F.count("*"), F.sum(F.xxhash64(name, *st.STUDY_COLUMNS).cast("decimal(38,0)"))).first()
+    if rows(sweep, dataset) != rows(found, F.col("folder")):
+        raise ValueError(f"the reports in {folder} differ from the study")
+    return found
+
+
+def text_folder_study(spark, root, out_root=None, iterations=(10, 15, 25, 50, 100), step=1e-10, steps=1000):
+    """The study of datasets in text folders, with a fine grid: ``steps`` step
+    sizes for each iteration count.  ``point_lines`` is written to such folders
+    first; the study reads them alone and keeps the lines it can't use (``quarantine``)."""
+    folder = f"{output_root(spark, root, out_root)}/text_folders"
+    ds.write_text_tree(_lines(spark, root), f"{folder}/datasets")
+    return folder_study(spark, f"{folder}/datasets", f"{folder}/quarantine", iterations, step, steps)
+
+
+def folder_study(spark, datasets, quarantine, iterations=(10, 15, 25, 50, 100), step=1e-10, steps=1000):
+    """The study of the datasets ``exp_*/w_*/<role>/<files>`` under the folder ``datasets``."""
+    lines = ds.read_text_tree(spark, datasets)
+    ds.quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine)
+    last = float(Decimal(repr(float(step))) * steps)
+    plan = spark.createDataFrame([(0, None, None, list(iterations), float(step), last, float(step), 1.0)],
+                                 "plan_id long, exp string, w int, iterations array<int>, step_from double, step_to double, "
+                                 "step_by double, batch_fraction double")
+    return st.window_sweep_study(lines, plan).drop("plan_id")
+
+
 def parameter_study(spark, root):
     return st.parameter_study(_lines(spark, root), _plans(spark, root), "lux", 3, 101)
 
@@ -129,7 +171,7 @@ def overfitting_grid(spark, root):
 
 
 def best_config_per_dataset(spark, root):
-    return st.best_config_per_dataset(window_sweep_study(spark, root))
+    return st.best_config_per_dataset(_sweep(spark, root))
 
 
 def best_window_per_experiment(spark, root):
@@ -145,20 +187,20 @@ def nonzero_label_study(spark, root):
 
 
 def format_report(spark, root):
-    return st.format_report(window_sweep_study(spark, root))
+    return st.format_report(_sweep(spark, root))
 
 
 def study_summary(spark, root):
     """The window sweep under long column names: Alpha, Iteration, Windows,
     Batch, Relative Error."""
-    return st.study_summary(window_sweep_study(spark, root))
+    return st.study_summary(_sweep(spark, root))
 
 
 def csv_report_sink(spark, root, out_root=None):
     """Write the window sweep study as one ``;``-separated report and read
     it back."""
-    sweep = window_sweep_study(spark, root)
-    path = f"{output_root(spark, out_root)}/window_sweep_study"
+    sweep = materialize(_sweep(spark, root))
+    path = f"{output_root(spark, root, out_root)}/window_sweep_study"
     write_report(sweep, path)
     return read_report(spark, path, sweep.schema)
 
@@ -201,7 +243,15 @@ def overfitting_check(spark, root):
 
 
 def single_experiment(spark, root, out_root=None):
-    return ex.single_experiment(_lines(spark, root), out_root=output_root(spark, out_root))
+    return ex.single_experiment(_lines(spark, root), out_root=out_root or f"{output_root(spark, root)}/experiments")
+
+
+def experiment_report_files(spark, root, out_root=None):
+    """Write the predictions and the summary of the single experiment for every
+    dataset, and return the header and the number of lines found in each file."""
+    folder = f"{output_root(spark, root, out_root)}/experiment_reports"
+    ex.single_experiment(_lines(spark, root), out_root=folder, check=True)
+    return ex.experiment_reports(spark, folder)
 
 
 # ----------------------------------------------------------------- feeds
@@ -312,11 +362,34 @@ def csv_batch_sink(spark, root, out_root=None):
     """Write every batch of online predictions to ``pred_<batch>`` and read
     the files back."""
     report = online_linear_regression(spark, root)
-    path = f"{output_root(spark, out_root)}/online_predictions"
+    path = f"{output_root(spark, root, out_root)}/online_predictions"
     write_prediction_batches(report, path)
     return spark.read.options(sep=";", header="true", inferSchema="false").csv(f"{path}/pred_*")
 
 
+def online_learners_from_folders(spark, root, out_root=None, seconds=60):
+    """Run the three online learners on text folders, as file streams, and follow
+    their progress batch by batch.  The feeds are written to such folders first."""
+    folder = f"{output_root(spark, root, out_root)}/live_{seconds}"
+    for name, _ in FEEDS:
+        fd.write_feed_files(_feed(spark, root, name), f"{folder}/{name}")
+    return learn_from_folders(spark, folder, table(spark, root, "kmeans_seeds"), seconds)
+
+
+def learn_from_folders(spark, folder, seeds, seconds=60):
+    """Start each learner on the ``train`` and ``test`` folders under
+    ``<folder>/regression``, ``class`` and ``vector``, and go through all files that are
+    there.  After a stop, the next call goes on at the first unfinished batch."""
+    options = {"interval_seconds": seconds, "folders": False}
+    paths = lambda name: (f"{folder}/{name}-models", f"{folder}/{name}-out")
+    learners = {"regression": live.OnlineLinearJob(spark, *paths("regression"), **options),
+                "class": live.OnlineLogisticJob(spark, *paths("class"), **options),
+                "vector": live.OnlineKMeansJob(spark, *paths("vector"), seeds, **options)}
+    for name, job in learners.items():
+        job.start(f"{folder}/{name}/train", f"{folder}/{name}/test", f"{folder}/{name}-checkpoint", available_now=True).awaitTermination()
+    return on.learning_progress(*(x for job in learners.values() for x in (job.store.history(), job.scores.history())))
+
+
 # -------------------------------------------------------- online logistic
 
 def _logistic(spark, root):

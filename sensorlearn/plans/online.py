@@ -13,11 +13,13 @@ after every batch as a versioned table, and the scored test points.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.errors import absolute_error, relative_error
+from ..functions.errors import absolute_error, mean_error, relative_error
 from ..functions.formatting import clock_text, padded_label
 from ..operators import kmeans as km
 from ..operators import logistic as lg
@@ -98,7 +100,7 @@ def online_error_by_batch(report: DataFrame) -> DataFrame:
     """Learning curve: test mre and mae per batch against points learned."""
     return report.groupBy("batch").agg(
         F.count(F.lit(1)).alias("test_points"), F.first("nlp").alias("nlp"),
-        F.avg("re").alias("mre"), F.avg("ae").alias("mae"))
+        mean_error("re").alias("mre"), F.avg("ae").alias("mae"))
 
 
 def batch_labels(report: DataFrame) -> DataFrame:
@@ -214,6 +216,25 @@ def kmeans_init(feed: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 
 # ------------------------------------------------------ model-quality views
 
+def learning_progress(linear: DataFrame, linear_scores: DataFrame, logistic: DataFrame, logistic_scores: DataFrame,
+                      kmeans: DataFrame, kmeans_scores: DataFrame) -> DataFrame:
+    """The three learners side by side, from their model tables and scored points:
+    per batch of any of them the training points so far and the quality on test
+    points (mean absolute error, share of right classes, mean distance to the centre)."""
+    parts = []
+    for name, models, scores, quality, measure in (
+            ("linear", linear, linear_scores, "mae", F.avg("ae")),
+            ("logistic", logistic, logistic_scores, "correct", F.avg((F.col("class") == F.col("label")).cast("double"))),
+            ("kmeans", kmeans, kmeans_scores, "distance", F.avg("distance"))):
+        learned = models.filter("batch > 0").groupBy("batch").agg(F.sum("points").alias(f"{name}_points"))
+        parts.append((f"{name}_points", f"{name}_{quality}", learned.join(
+            scores.groupBy("batch").agg(measure.alias(f"{name}_{quality}")), "batch", "left")))
+    rows = reduce(lambda a, b: a.join(b, "batch", "full"), (df for _, _, df in parts))
+    so_far = Window.orderBy("batch")  # one row for each batch
+    return rows.select("batch", *(c for points, quality, _ in parts for c in (
+        F.coalesce(F.sum(points).over(so_far), F.lit(0)).cast("long").alias(points), quality)))
+
+
 def online_linear_weight_drift(models: DataFrame) -> DataFrame:
     """How far the online regression model moves in each batch: the
     Euclidean norm of the weight change and the intercept change (0 for a

@@ -7,11 +7,9 @@ Flow, with one pass over the training data for the whole study:
 3. compute each dataset's training moments once and run the descent for
    all its grid points on executors (``operators.linear.fit_grid``);
 4. materialize the model table, then score test (and, where asked,
-   training) points against the models of their dataset with a size-checked
-   broadcast or a salted shuffle join, aggregating errors per grid point
-   with partial aggregation;
-5. take the first test point's error in the same aggregation, as a
-   ``min_by`` over the input order.
+   training) points against all models of their dataset by matrix products,
+   which give partial sums for each grid point
+   (``operators.scoring.grid_errors``).
 """
 
 from __future__ import annotations
@@ -19,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.errors import is_finite, is_zero, relative_error
+from ..functions.errors import is_finite
 from ..functions.formatting import format_decimal
 from ..functions.text import has_nan
 from ..operators.grid import PARAMETER_GRID_SQL, matching_plans, parameter_grid
-from ..operators.linear import duck_descent_sql, fit_grid, predict
-from ..operators.scoring import join_models, keep
-from ..sources.datasets import DATASET, KEPT_POINTS_SQL, KEYED_LINES_SQL, TEST, TRAIN, datasets, kept_points
+from ..operators.linear import duck_descent_sql, fit_grid
+from ..operators.scoring import grid_errors, keep
+from ..sources.datasets import DATASET, KEPT_POINTS_SQL, KEYED_LINES_SQL, TEST, TRAIN, datasets, kept_points, with_dataset_keys
 from ..sources.datasets import read_reports, report_file
 from ..sources.sinks import report_lines, write_files
 
@@ -54,35 +52,16 @@ class Study:
             self._models = keep(fitted.select(*MODEL_COLS))
         return self._models
 
-    def scored(self, roles=(TEST,)) -> DataFrame:
-        pts = self.points.filter(F.col("role").isin(*roles)).select(
-            "line_id", *DATASET, "role", "file_path", "line_no", F.col("label").alias("o"), "features")
-        joined = join_models(pts, self.models(), DATASET)
-        p = predict("weights", "intercept", "features")
-        return (joined.withColumn("p", p)
-                .withColumn("re", relative_error("o", "p")))
-
     def errors(self, roles=(TEST,)) -> DataFrame:
         """Per grid point and role: points, mre, the error of the first point
         in input order (``re_1``), zero labels and the mre over non-zero
         labels."""
-        nonzero = ~is_zero("o")
-        per_file = self.scored(roles).groupBy(*GRID_KEY, "role", "file_path").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("re").alias("re_sum"),
-            F.min_by("re", "line_no").alias("re_first"),
-            F.count_if(~nonzero).alias("zeros"),
-            F.sum(F.when(nonzero, F.col("re"))).alias("nz_sum"))
-        # Second level over one row per grid point and file: the per-point
-        # level above keeps fixed-width buffers, so it runs as a hash
-        # aggregation with map-side combine.
-        return per_file.groupBy(*GRID_KEY, "role").agg(
-            F.sum("n").alias("points"),
-            (F.sum("re_sum") / F.sum("n")).alias("mre"),
-            F.min_by("re_first", "file_path").alias("re_1"),
-            F.sum("zeros").alias("zero_labels"),
-            F.when(F.sum("n") > F.sum("zeros"),
-                   F.sum("nz_sum") / (F.sum("n") - F.sum("zeros"))).alias("mre_nonzero"))
+        points = self.points.filter(F.col("role").isin(*roles)).withColumnRenamed("label", "o")
+        sizes = with_dataset_keys(self.lines).filter(F.col("role").isin(*roles)).groupBy(*DATASET).agg(F.count("*").alias("lines"))
+        found = grid_errors(points, self.models(), sizes, ["plan_id", "i", "k"])
+        others = F.col("points") - F.col("zero_labels")
+        return found.select(*GRID_KEY, "role", "points", "re_1", "zero_labels", (F.col("re_sum") / F.col("points")).alias("mre"),
+                            F.when(others > 0, F.col("nonzero_sum") / others).alias("mre_nonzero"))
 
 
 def window_sweep_study(lines: DataFrame, plans: DataFrame, study: Study | None = None) -> DataFrame:

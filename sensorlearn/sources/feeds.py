@@ -20,6 +20,7 @@ from ..functions.formatting import clock_text
 from ..functions.text import all_finite, with_decoded_point, with_decoded_vector
 from ..functions.text import DUCK_DECODE_POINTS_SQL as _DUCK_POINTS
 from ..functions.text import DUCK_DECODE_VECTORS_SQL as _DUCK_VECTORS
+from .sinks import write_files
 
 STREAM_START = datetime(2025, 3, 3, 8, 0, 0, tzinfo=timezone.utc)
 BATCH_SECONDS = 2
@@ -60,6 +61,11 @@ def paired_microbatches(feed: DataFrame, name: str, start: datetime = STREAM_STA
                 "train_lines", "test_lines"))
 
 
+def write_feed_files(feed: DataFrame, root: str) -> int:
+    """Write a feed as text files ``<root>/<stream>/<name>`` that keep their times."""
+    return write_files(feed.select(F.col("file_name").alias("file"), "modified", "line_no", "line"), root, "line_no")
+
+
 def feed_batches(feed: DataFrame, start: datetime = STREAM_START,
                  seconds: int = BATCH_SECONDS) -> DataFrame:
     """Batch numbers of a feed (batches with at least one file)."""
@@ -147,11 +153,11 @@ def usable_training_counts(regression: DataFrame, classes: DataFrame, vectors: D
                   & (F.size("features") == REGRESSION_FEATURES)).alias("ok"))
     cls = decoded_feed(classes).select(
         "batch", ((F.col("stream") == "train") & F.col("valid")
-                  & (F.size("features") == CLASS_FEATURES)
+                  & (F.size("features") == CLASS_FEATURES) & all_finite("features")
                   & F.coalesce(F.col("label").isin(0.0, 1.0) & ~F.isnan("label"), F.lit(False))).alias("ok"))
     vec = with_decoded_vector(with_batch(vectors).select("batch", "stream", "line")).select(
         "batch", ((F.col("stream") == "train") & F.col("valid")
-                  & (F.size("features") == VECTOR_DIMENSION)).alias("ok"))
+                  & (F.size("features") == VECTOR_DIMENSION) & all_finite("features")).alias("ok"))
     parts = []
     for name, df in (("regression", reg), ("class", cls), ("vector", vec)):
         parts.append(df.groupBy("batch").agg(F.count_if(F.coalesce(F.col("ok"), F.lit(False))).alias("points"))
@@ -233,11 +239,12 @@ FROM ({_DECODED_REGRESSION}) GROUP BY batch
 UNION ALL
 SELECT 'class' AS feed, batch,
        count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {CLASS_FEATURES}
-                        AND NOT isnan(label) AND label IN (0.0, 1.0)) AS points
+                        AND len(list_filter(features, lambda x: isfinite(x))) = {CLASS_FEATURES} AND NOT isnan(label) AND label IN (0.0, 1.0)) AS points
 FROM ({_DECODED_CLASS}) GROUP BY batch
 UNION ALL
 SELECT 'vector' AS feed, batch,
-       count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {VECTOR_DIMENSION}) AS points
+       count(*) FILTER (WHERE stream = 'train' AND valid AND len(features) = {VECTOR_DIMENSION}
+                        AND len(list_filter(features, lambda x: isfinite(x))) = {VECTOR_DIMENSION}) AS points
 FROM ({_DUCK_VECTORS.format(src=batched_sql("vector_feed"))}) GROUP BY batch
 """
 

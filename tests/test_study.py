@@ -266,8 +266,8 @@ def test_overfitting_check_and_single_experiment(spark, tables, scratch):
             assert _close(r.test_mre, 100 * mre[(e, w, "pre_test")])
     summary = ex.single_experiment(lines, out_root=scratch).collect()
     assert {(r.exp, r.w) for r in summary} == {("alpha", 2), ("beta", 10), ("gamma", 3)}
-    exp_files = spark.read.options(sep=";", header="true").csv(f"{scratch}/experiment")
-    assert "a_1" in exp_files.columns
+    exp_files = spark.read.options(sep=";", header="true").csv(f"{scratch}/exp_beta/w_0010/experiment")
+    assert exp_files.columns == ["mre", "b", "w", "i", "s", "a_0", *(f"a_{j}" for j in range(1, 11))] and exp_files.count() == 1
 
 
 def test_profile_and_duplicates(spark):
