@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.formatting import padded_label
+from .operators import kmeans as km
 from .plans import experiment as ex
 from .plans import online as on
 from .plans import quality as qa
@@ -147,10 +148,11 @@ def text_folder_study(spark, root, out_root=None, iterations=(10, 15, 25, 50, 10
     return folder_study(spark, f"{folder}/datasets", f"{folder}/quarantine", iterations, step, steps)
 
 
-def folder_study(spark, datasets, quarantine, iterations=(10, 15, 25, 50, 100), step=1e-10, steps=1000):
+def folder_study(spark, datasets, quarantine=None, iterations=(10, 15, 25, 50, 100), step=1e-10, steps=1000):
     """The study of the datasets ``exp_*/w_*/<role>/<files>`` under the folder ``datasets``."""
     lines = ds.read_text_tree(spark, datasets)
-    ds.quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine)
+    if quarantine:
+        ds.quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine)
     last = float(Decimal(repr(float(step))) * steps)
     plan = spark.createDataFrame([(0, None, None, list(iterations), float(step), last, float(step), 1.0)],
                                  "plan_id long, exp string, w int, iterations array<int>, step_from double, step_to double, "
@@ -170,6 +172,10 @@ def overfitting_grid(spark, root):
     return st.overfitting_grid(_lines(spark, root), _plans(spark, root))
 
 
+def forecast_vs_last_reading(spark, root):
+    return st.forecast_vs_last_reading(_lines(spark, root), _plans(spark, root))
+
+
 def best_config_per_dataset(spark, root):
     return st.best_config_per_dataset(_sweep(spark, root))
 
@@ -376,10 +382,12 @@ def online_learners_from_folders(spark, root, out_root=None, seconds=60):
     return learn_from_folders(spark, folder, table(spark, root, "kmeans_seeds"), seconds)
 
 
-def learn_from_folders(spark, folder, seeds, seconds=60):
+def learn_from_folders(spark, folder, seeds=None, seconds=60):
     """Start each learner on the ``train`` and ``test`` folders under
     ``<folder>/regression``, ``class`` and ``vector``, and go through all files that are
-    there.  After a stop, the next call goes on at the first unfinished batch."""
+    there.  After a stop, the next call goes on at the first unfinished batch.
+    K-means starts from ``seeds`` or from random centres."""
+    seeds = seeds if seeds is not None else km.random_centers(spark, 5, fd.VECTOR_DIMENSION, 42)
     options = {"interval_seconds": seconds, "folders": False}
     paths = lambda name: (f"{folder}/{name}-models", f"{folder}/{name}-out")
     learners = {"regression": live.OnlineLinearJob(spark, *paths("regression"), **options),
@@ -390,6 +398,32 @@ def learn_from_folders(spark, folder, seeds, seconds=60):
     return on.learning_progress(*(x for job in learners.values() for x in (job.store.history(), job.scores.history())))
 
 
+def deploy_study_model(spark, root, out_root=None, exp="lux", w=90):
+    """Put the study's best model of one dataset to work on the regression stream,
+    and compare its errors, batch by batch, with those of the model that learns online."""
+    folder, feed = f"{output_root(spark, root, out_root)}/deployed", _feed(spark, root, "regression")
+    st.chosen_model(_lines(spark, root), _plans(spark, root), exp, w).write.mode("overwrite").parquet(f"{folder}/model")
+    fd.write_feed_files(feed.filter("stream = 'test'"), folder)
+    live.score_stream(spark, f"{folder}/test", f"{folder}/model", f"{folder}/scored", f"{folder}/checkpoint", w).awaitTermination()
+    scored = spark.read.schema("batch long, o double, p double").parquet(f"{folder}/scored").groupBy("batch").agg(
+        F.avg(F.abs(F.col("o") - F.col("p"))).alias("study_mae"))
+    online = on.online_linear_regression(feed, on.online_linear_models(feed)).groupBy("batch").agg(
+        F.count("*").alias("test_points"), F.avg("ae").alias("online_mae"))
+    return online.join(scored, "batch", "left").select("batch", "test_points", "study_mae", "online_mae")
+
+
+def online_kmeans_from_init(spark, root, out_root=None, clusters=5, dimension=4, seconds=2, seed=42):
+    """Online k-means on text folders from random starting centres: every
+    cluster after every batch (0: the start), and whether a split changed it."""
+    folder = f"{output_root(spark, root, out_root)}/kmeans_{clusters}_{seed}"
+    fd.write_feed_files(_feed(spark, root, "vector"), folder)
+    job = live.OnlineKMeansJob(spark, f"{folder}/models", f"{folder}/out", km.random_centers(spark, clusters, dimension, seed), dimension,
+                               interval_seconds=seconds, folders=False)
+    job.start(f"{folder}/train", f"{folder}/test", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    changed = F.col("split") & ((F.col("cluster") == F.col("heavy")) | (F.col("cluster") == F.col("light")))
+    return job.store.history().select("batch", "cluster", "center", "weight", "points", F.coalesce(changed, F.lit(False)).alias("split"))
+
+
 # -------------------------------------------------------- online logistic
 
 def _logistic(spark, root):

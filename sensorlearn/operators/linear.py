@@ -27,6 +27,8 @@ from .fold import Total
 from .moments import packed_moments, unpack
 
 TOLERANCE = 1e-3
+#: A fit that was larger than its result by this factor has lost its last digits.
+UNSTABLE = 1e6
 DEFAULT_CHUNK = 1024
 
 
@@ -112,7 +114,7 @@ def _fit_groups(keys, ids, tol):
             a = np.zeros((w + 2, w + 2))
         else:
             a = unpack(int(row["dim"]), row["tri"])
-        runs, thetas = descend(a, grid["i"].to_numpy(), grid["s"].to_numpy(), tol=tol)
+        runs, thetas, peak = descend(a, grid["i"].to_numpy(), grid["s"].to_numpy(), tol=tol, with_peak=True)
         out = pd.DataFrame({k: [row[k]] * len(grid) for k in keys})
         for c in ids:
             out[c] = grid[c].to_numpy()
@@ -121,6 +123,8 @@ def _fit_groups(keys, ids, tol):
         out["iterations_run"] = runs.astype(np.int32)
         out["intercept"] = thetas[:, -1]
         out["weights"] = [t[:-1] for t in thetas]
+        with np.errstate(all="ignore"):
+            out["stable"] = peak <= UNSTABLE * np.maximum(np.linalg.norm(thetas, axis=1), 1.0)
         return out
     return fit
 
@@ -134,7 +138,8 @@ def fit_grid(points: DataFrame, grid: DataFrame, keys: list[str], ids: list[str]
     ``features``); ``grid`` holds ``keys``, the id columns ``ids``, ``i``
     and ``s`` (plus the model width ``width`` when it is not a key).  A
     group without points keeps the starting model.  Result: ``keys``,
-    ``ids``, ``i``, ``s``, ``iterations_run``, ``intercept``, ``weights``."""
+    ``ids``, ``i``, ``s``, ``iterations_run``, ``intercept``, ``weights`` and
+    ``stable``: false if the model was ``UNSTABLE`` times its size on the way."""
     width = F.col(width) if isinstance(width, str) else width
     moments = packed_moments(points, keys)
     fit_ids = [c for c in ids if c not in keys]
@@ -156,7 +161,7 @@ def fit_grid(points: DataFrame, grid: DataFrame, keys: list[str], ids: list[str]
     schema_fields = [grid.schema[k] for k in keys] + [grid.schema[c] for c in ids if c not in keys]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields]
                        + ["i int", "s double", "iterations_run int", "intercept double",
-                          "weights array<double>"])
+                          "weights array<double>", "stable boolean"])
     return joined.groupBy(*keys, "_chunk").applyInPandas(_fit_groups(keys, fit_ids, tol), schema)
 
 
@@ -178,12 +183,13 @@ def predict(weights: Column | str = "weights", intercept: Column | str = "interc
 
 def sampled_points(points: DataFrame, iterations: int, fraction: float, seed: int = 42) -> DataFrame:
     """Copies of the points tagged with the steps ``t`` whose mini-batch
-    holds them: a point is in step ``t``'s sample when a hash of
-    ``(line_id, t, seed)`` falls below ``fraction``.  The sample depends on
-    the data alone, not on partitioning."""
+    holds them: those for which the first 8 hex digits of the MD5 of
+    ``<line_id>:<t>:<seed>``, as a number, are below ``fraction`` of their range.
+    The sample depends on the data alone, not on partitioning."""
     steps = F.explode(F.sequence(F.lit(1), F.lit(int(iterations))))
-    unit = (F.pmod(F.xxhash64("line_id", "t", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53)))
-    return points.withColumn("t", steps).filter(unit < F.lit(float(fraction)))
+    text = F.concat_ws(":", F.col("line_id").cast("string"), F.col("t").cast("string"), F.lit(str(seed)))
+    drawn = F.conv(F.substring(F.md5(text.cast("binary")), 1, 8), 16, 10).cast("double")
+    return points.withColumn("t", steps).filter(drawn < F.lit(float(fraction) * 2 ** 32))
 
 
 def _sampled_fit(keys, iterations, step, tol):
@@ -201,10 +207,10 @@ def _sampled_fit(keys, iterations, step, tol):
                 n = a[w, w]
                 grad = (a[: w + 1, : w + 1] @ theta - a[: w + 1, w + 1]) / n
                 new = theta - step / np.sqrt(t) * grad
-                converged = (t >= 2 and np.linalg.norm(new - theta)
+                runs += 1
+                converged = (runs >= 2 and np.linalg.norm(new - theta)
                              < tol * max(np.linalg.norm(new), 1.0))
                 theta = new
-                runs = t
                 if converged:
                     break
         out = {k: [pdf[k].iloc[0]] for k in keys}

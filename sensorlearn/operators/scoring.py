@@ -76,7 +76,7 @@ def summed(re: np.ndarray) -> np.ndarray:
 def grid_errors(points: DataFrame, models: DataFrame, sizes: DataFrame, ids: list[str]) -> DataFrame:
     """Errors of every model of ``models`` (exp, w, ``ids``, intercept, weights) over
     the ``points`` of its dataset (exp, w, role, line_id, file_path, line_no, o, features):
-    exp, w, ids, role, points, re_sum, re_1 (of the first point in input order),
+    exp, w, ids, role, points, ae_sum, re_sum, re_1 (of the first point in input order),
     zero_labels, and nonzero_sum over the other labels.
 
     ``sizes`` (exp, w, lines) bounds the points of a dataset.  Points and models are cut into
@@ -102,16 +102,18 @@ def grid_errors(points: DataFrame, models: DataFrame, sizes: DataFrame, ids: lis
             for role in sorted(set(roles)):
                 rows = np.array([k for k, own in enumerate(roles) if own == role])
                 first = min(rows.tolist(), key=lambda k: (files[k], lines[k]))
-                sums, nonzero = [], []
+                sums, nonzero, absolute = [], [], []
                 with np.errstate(all="ignore"):
                     for at in range(0, len(rows), step := max(1, GROUP_NUMBERS // len(models))):
                         some = rows[at:at + step]
-                        re = relative_errors(o[some], x[some] @ weights.T + b)
+                        p = x[some] @ weights.T + b
+                        absolute.append(np.abs(o[some, None] - p).sum(0))
+                        re = relative_errors(o[some], p)
                         sums.append(summed(re))
                         nonzero.append(summed(re[o[some] != 0]))
                     re_1 = relative_errors(o[[first]], x[[first]] @ weights.T + b)[0]
                 same = lambda value, kind: pa.array([value] * len(models), kind)
-                columns = {"role": same(role, pa.string()), "n": same(len(rows), pa.int64()), "re_sum": pa.array(summed(np.array(sums))),
+                columns = {"role": same(role, pa.string()), "n": same(len(rows), pa.int64()), "ae_sum": pa.array(np.sum(absolute, axis=0)), "re_sum": pa.array(summed(np.array(sums))),
                            "first_file": same(files[first], pa.string()), "first_line": same(lines[first], pa.int64()), "re_first": pa.array(re_1),
                            "zeros": same(int((o[rows] == 0).sum()), pa.int64()), "nonzero": pa.array(summed(np.array(nonzero)))}
                 part = base
@@ -122,12 +124,12 @@ def grid_errors(points: DataFrame, models: DataFrame, sizes: DataFrame, ids: lis
 
     kinds = ", ".join(f"`{c}` {models.schema[c].dataType.simpleString()}" for c in [*keys, *ids])
     partial = own.groupBy(*group).cogroup(other.groupBy(*group)).applyInArrow(
-        compared, f"{kinds}, role string, n long, re_sum double, first_file string, first_line long, re_first double, zeros long, nonzero double")
+        compared, f"{kinds}, role string, n long, ae_sum double, re_sum double, first_file string, first_line long, re_first double, zeros long, nonzero double")
     return partial.groupBy(*keys, *ids, "role").agg(
-        F.sum("n").alias("points"), with_infinity(F.sum("re_sum"), "re_sum").alias("re_sum"),
+        F.sum("n").alias("points"), F.sum("ae_sum").alias("ae_sum"), with_infinity(F.sum("re_sum"), "re_sum").alias("re_sum"),
         F.min_by("re_first", F.struct("first_file", "first_line")).alias("re_1"), F.sum("zeros").alias("zero_labels"),
         with_infinity(F.sum("nonzero"), "nonzero").alias("nonzero_sum"))
 
 
-EMPTY = pa.schema([("role", pa.string()), ("n", pa.int64()), ("re_sum", pa.float64()), ("first_file", pa.string()), ("first_line", pa.int64()),
+EMPTY = pa.schema([("role", pa.string()), ("n", pa.int64()), ("ae_sum", pa.float64()), ("re_sum", pa.float64()), ("first_file", pa.string()), ("first_line", pa.int64()),
                    ("re_first", pa.float64()), ("zeros", pa.int64()), ("nonzero", pa.float64())])

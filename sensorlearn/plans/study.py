@@ -28,7 +28,7 @@ from ..sources.datasets import read_reports, report_file
 from ..sources.sinks import report_lines, write_files
 
 GRID_KEY = ["exp", "w", "plan_id", "i", "k"]
-MODEL_COLS = ["exp", "w", "plan_id", "b", "i", "k", "s", "iterations_run", "intercept", "weights"]
+MODEL_COLS = ["exp", "w", "plan_id", "b", "i", "k", "s", "iterations_run", "intercept", "weights", "stable"]
 
 
 class Study:
@@ -56,13 +56,17 @@ class Study:
         """Per grid point and role: points, mre, the error of the first point
         in input order (``re_1``), zero labels and the mre over non-zero
         labels."""
-        points = self.points.filter(F.col("role").isin(*roles)).withColumnRenamed("label", "o")
-        sizes = with_dataset_keys(self.lines).filter(F.col("role").isin(*roles)).groupBy(*DATASET).agg(F.count("*").alias("lines"))
-        found = grid_errors(points, self.models(), sizes, ["plan_id", "i", "k"])
+        found = self.compared(self.points, roles)
         others = F.col("points") - F.col("zero_labels")
         return found.select(*GRID_KEY, "role", "points", "re_1", "zero_labels", (F.col("re_sum") / F.col("points")).alias("mre"),
                             F.when(others > 0, F.col("nonzero_sum") / others).alias("mre_nonzero"))
 
+    def compared(self, points: DataFrame, roles=(TEST,)) -> DataFrame:
+        """Sums of errors of every grid point over ``points``."""
+        points = points.filter(F.col("role").isin(*roles)).withColumnRenamed("label", "o")
+        sizes = with_dataset_keys(self.lines).filter(F.col("role").isin(*roles)).groupBy(*DATASET).agg(F.count("*").alias("lines"))
+        return grid_errors(points, self.models(), sizes, ["plan_id", "i", "k"])
+
 
 def window_sweep_study(lines: DataFrame, plans: DataFrame, study: Study | None = None) -> DataFrame:
     """For every dataset, matching plan and grid point: ``re_1`` of the
@@ -153,6 +157,29 @@ def nonzero_label_study(lines: DataFrame, plans: DataFrame, study: Study | None
                     F.coalesce("points", F.lit(0)).alias("points"), "mre"))
 
 
+def forecast_vs_last_reading(lines: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per dataset, over test points without NaN: the mean absolute error of repeating
+    the last reading, and the lowest that any stable model of the study reaches."""
+    study = Study(lines, plans)
+    points = study.points.filter(~has_nan("label", "features"))
+    last = (points.filter(F.col("role") == TEST).groupBy(*DATASET)
+            .agg(F.count("*").alias("points"), F.avg(F.abs(F.col("label") - F.element_at("features", -1))).alias("last_mae")))
+    stable = study.models().filter("stable").select("exp", "w", "plan_id", "i", "k")
+    models = (study.compared(points).join(stable, GRID_KEY).withColumn("mae", F.col("ae_sum") / F.col("points"))
+              .filter(is_finite("mae")).groupBy(*DATASET).agg(F.min("mae").alias("model_mae")))
+    return last.join(models, DATASET, "left").select(*DATASET, "points", "last_mae", "model_mae")
+
+
+def chosen_model(lines: DataFrame, plans: DataFrame, exp: str, w: int) -> DataFrame:
+    """The model of one dataset with the lowest mre over non-zero labels (ties:
+    smaller s, then i, then plan_id): intercept and weights, or no row."""
+    keyed = with_dataset_keys(lines)
+    study = Study(keyed.filter((F.col("exp") == exp) & (F.col("w") == w)).select(*lines.columns), plans)
+    models = study.models().select(*GRID_KEY, "s", "intercept", "weights")
+    return (study.errors().filter(is_finite("mre_nonzero")).select(*GRID_KEY, "mre_nonzero").join(models, GRID_KEY)
+            .orderBy("mre_nonzero", "s", "i", "plan_id").limit(1).select("intercept", "weights"))
+
+
 def format_report(sweep: DataFrame) -> DataFrame:
     """Readable text of step sizes (20 decimals) and errors (5 decimals)."""
     return sweep.select(*GRID_KEY,

@@ -26,8 +26,8 @@ def direct_descent(x, y, i, s, theta=None, tol=1e-3):
     for t in range(1, i + 1):
         grad = sum((th @ zz - yy) * zz for zz, yy in zip(z, y)) / len(y)
         new = th - s / np.sqrt(t) * grad
-        runs = t
-        stop = t >= 2 and np.linalg.norm(new - th) < tol * max(np.linalg.norm(new), 1.0)
+        runs += 1
+        stop = runs >= 2 and np.linalg.norm(new - th) < tol * max(np.linalg.norm(new), 1.0)
         th = new
         if stop:
             break
@@ -223,8 +223,8 @@ def test_sampled_fit_matches_direct_descent_on_its_samples(spark):
         z = np.array([[*r.features, 1.0] for r in batch])
         y = np.array([r.label for r in batch])
         new = th - 1e-3 / np.sqrt(t) * ((z @ th - y)[:, None] * z).mean(axis=0)
-        runs = t
-        stop = t >= 2 and np.linalg.norm(new - th) < 1e-3 * max(np.linalg.norm(new), 1.0)
+        runs += 1
+        stop = runs >= 2 and np.linalg.norm(new - th) < 1e-3 * max(np.linalg.norm(new), 1.0)
         th = new
         if stop:
             break
