@@ -40,6 +40,22 @@ def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+#: A group is large if it holds more than one row in so many: there are fewer large groups than that.
+LARGE = 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows``, a table of about ``total`` rows, with the columns of ``groups``: one row
+    for each ``key``, with ``count``, the number of rows that have it.
+
+    Large groups are joined by broadcasting, so that no task gets all rows of
+    one; the others are joined by shuffling."""
+    large = groups.filter(F.col("count") > total // LARGE)
+    others = groups.filter(F.col("count") <= total // LARGE)
+    rest = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(rest.join(others, key)).drop("count")
+
+
 def rows_of_files(docs: DataFrame) -> bool:
     """Whether ``docs`` has rows of Parquet files as they stand there, each at most once."""
     plan = docs._jdf.queryExecution().analyzed()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import join_groups, stored
 
 
 #: Links that one task handles.
@@ -32,11 +32,10 @@ def components(links: DataFrame) -> DataFrame:
         few = lambda df, tasks=now[0] // LINKS + 1: df.coalesce(tasks)
         links = few(links)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = few(few(both.join(least, "a").filter("b > a")
+        least = lambda df: df.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("count"))
+        large = few(few(join_groups(both, least(both), "a", 2 * now[0]).filter("b > a")
                         .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = few(large.join(least, "a").select("a", "b", "m"))
+        small = few(large.join(least(large), "a").select("a", "b", "m"))
         links = stored(few(small.select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("link"))
             .select("link.*").filter("a > b").distinct()))

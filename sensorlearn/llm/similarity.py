@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import small, stored, with_numbers
+from .common import join_groups, small, stored, with_numbers
 from .graph import components
 from .words import mixed, pieces, shingles, word_hashes
 
@@ -173,8 +173,8 @@ def all_links(docs: DataFrame, rows: DataFrame, like: Likeness) -> DataFrame:
     keys = rare_keys(docs.join(small(rows), "_row", "left_semi"), like)
     first = F.min("_row").over(Window.partitionBy("key"))
     clusters = stored(components(keys.select(F.col("_row").alias("a"), first.alias("b")).filter("a > b")))
-    size = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = stored(clusters.join(size, "component").withColumnRenamed("node", "_row"))
+    size = clusters.groupBy("component").agg(F.count("*").alias("count"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = stored(join_groups(clusters, stored(size), "component", clusters.count()).withColumnRenamed("node", "_row"))
     twice = F.when(F.col("blocks") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
     tasks = members.withColumn("salt", F.explode(twice)).select(
         "_row", F.xxhash64("component", "salt", F.pmod(F.xxhash64("_row", "salt"), F.col("blocks"))).alias("task"))
@@ -187,9 +187,10 @@ def all_links(docs: DataFrame, rows: DataFrame, like: Likeness) -> DataFrame:
     sizes = large.groupBy("cluster", "component").count()
     main = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                         F.sum("count").alias("all"), F.max("count").alias("most"))
-    main = main.filter("all > most").select("cluster", "main", F.ceil(F.col("all") / WIDE_BLOCK).alias("blocks"),
+    main = main.filter("all > most").select("cluster", "main", F.col("all").alias("count"),
+                                            F.ceil(F.col("all") / WIDE_BLOCK).alias("blocks"),
                                             F.ceil((F.col("all") - F.col("most")) / WIDE_BLOCK).alias("others"))
-    rows = stored(large.join(main, "cluster"))
+    rows = stored(join_groups(large, stored(main), "cluster", large.count()))
     place = lambda count, salt: F.pmod(F.xxhash64("_row", F.lit(salt)), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     against = rows.select("_row", "cluster", place("blocks", 3).alias("i"), every("others").alias("j"))
@@ -223,14 +224,14 @@ def near_copies(docs: DataFrame, words: int, shared: int, of: int) -> DataFrame:
     sets = stored(docs.mapInArrow(describe, schema))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     full = sets.filter("n_shingles > 0")
-    firsts = full.groupBy("same").agg(F.min(order).alias("first"), F.min("_row").alias("_row"))
-    firsts = stored(firsts)
+    firsts = stored(full.groupBy("same").agg(F.min(order).alias("first"), F.min("_row").alias("_row"), F.count("*").alias("copies")))
     links = all_links(docs, firsts.select("_row"), like)
-    groups = firsts.join(components(links).withColumnRenamed("node", "_row"), "_row", "left") \
-        .withColumn("component", F.coalesce("component", "_row"))
-    least = groups.groupBy("component").agg(F.min("first").alias("least"))
-    groups = groups.join(least, "component").select("same", "least")
-    return sets.join(groups, "same", "left").select(
-        "_row", "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        ((F.col("n_shingles") == 0) | (F.col("least._row") == F.col("_row"))).alias("first"))
+    groups = stored(firsts.join(components(links).withColumnRenamed("node", "_row"), "_row", "left")
+                    .withColumn("component", F.coalesce("component", "_row")))
+    least = stored(groups.groupBy("component").agg(F.min("first").alias("least"), F.count("*").alias("count")))
+    groups = join_groups(groups, least, "component", groups.count()).select("same", "least", F.col("copies").alias("count"))
+    joined = join_groups(full, stored(groups), "same", sets.count())
+    alone = sets.filter("n_shingles = 0")
+    return joined.select("_row", "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"),
+                         (F.col("least._row") == F.col("_row")).alias("first")).unionByName(
+        alone.select("_row", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("first")))

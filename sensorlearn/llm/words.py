@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in pieces of about this many bytes, a longer text as one piece.
-PIECE = 1 << 22
+PIECE = 1 << 20
 
 _letters = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _letters[65:91] = _letters[97:123]  # A-Z count as a-z

@@ -48,3 +48,14 @@ def test_columns_of_any_name_stay(spark, scratch, in_files):
     assert left.columns == names and sorted(map(tuple, left.collect())) == sorted(map(tuple, docs.filter("doc_id > 3").collect()))
     from sensorlearn.llm import mixing
     assert mixing.mixed_documents(docs).columns == names
+
+
+@pytest.mark.parametrize("part", [10_000, 4, 1])
+def test_rows_meet_their_group_however_large_it_is(spark, monkeypatch, part):
+    monkeypatch.setattr(common, "LARGE", part)
+    rows = spark.range(100).selectExpr("id", "if(id < 40, 0, id % 7) as key")
+    groups = rows.groupBy("key").agg(common.F.count("*").alias("count"), common.F.max("id").alias("last"))
+    found = common.join_groups(rows, groups.filter("key != 6"), "key", 100)
+    last = {key: max(k for k in range(100) if (0 if k < 40 else k % 7) == key) for key in range(6)}
+    want = [(k, last[key]) for k in range(100) if (key := 0 if k < 40 else k % 7) != 6]
+    assert sorted((r["id"], r["last"]) for r in found.collect()) == want
