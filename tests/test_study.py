@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlearn.functions.formatting import plain_decimal
+from sensorlearn.functions.formatting import format_decimal
 from sensorlearn.operators.grid import parameter_grid
 from sensorlearn.operators.ranking import sequence_number
 from sensorlearn.plans import experiment as ex
@@ -290,17 +290,22 @@ def test_profile_and_duplicates(spark):
     assert (prof.label_min, prof.label_max, prof.label_mean) == (0.0, 1.0, 0.5)
 
 
-def test_plain_decimal_format():
-    assert plain_decimal(1e-9, 20) == "0.000000001"
-    assert plain_decimal(0.1234567, 5) == "0.12346"
-    assert plain_decimal(2.0, 5) == "2"
-    assert plain_decimal(float("inf"), 5) == "∞"
-    assert plain_decimal(float("nan"), 5) == "NaN"
-    assert plain_decimal(-0.000001, 5) == "-0"
-    assert plain_decimal(0.125, 2) == "0.12"
-    assert plain_decimal(6.49e12, 5) == "6490000000000"
-    assert plain_decimal(None, 5) is None
-    assert plain_decimal(1e300, 5) == "1" + "0" * 300
-    assert plain_decimal(6.49e25, 20) == "649" + "0" * 23
-    assert plain_decimal(-float("inf"), 5) == "-∞"
-    assert plain_decimal(5e-324, 20) == "0"
+def test_plain_decimal_format(spark):
+    cases = [(1e-9, 20, "0.000000001"), (0.1234567, 5, "0.12346"), (2.0, 5, "2"), (0.5, 5, "0.5"), (1234567.25, 5, "1234567.25"),
+             (float("inf"), 5, "∞"), (float("nan"), 5, "NaN"), (-0.000001, 5, "-0"), (0.125, 2, "0.12"),
+             (6.49e12, 5, "6490000000000"), (None, 5, None), (1e300, 5, "1" + "0" * 300),
+             (6.49e25, 20, "649" + "0" * 23), (-float("inf"), 5, "-∞"), (5e-324, 20, "0"), (1.1e-5, 20, "0.000011")]
+    rows = spark.createDataFrame([(k, x) for k, (x, _, _) in enumerate(cases)], "k int, x double").orderBy("k")
+    texts = {n: [r[0] for r in rows.select(format_decimal("x", n)).collect()] for n in (2, 5, 20)}
+    assert [texts[n][k] for k, (_, n, _) in enumerate(cases)] == [text for _, _, text in cases]
+
+
+def test_readable_report_and_summary(spark):
+    sweep = spark.createDataFrame([("lux", 3, 101, 10, 0, 1.0, 1e-9, -0.1234567, float("inf")),
+                                   ("lux", 3, 101, 10, 1, 1.0, 2e-9, None, float("nan"))],
+                                  "exp string, w int, plan_id long, i int, k int, b double, s double, re_1 double, mre double")
+    assert sorted(map(tuple, st.format_report(sweep).select("k", "s_text", "re_1_text", "mre_text").collect())) == [
+        (0, "0.000000001", "-0.12346", "∞"), (1, "0.000000002", None, "NaN")]
+    summary = st.study_summary(sweep.filter("k = 0"))
+    assert summary.columns == ["Alpha", "Iteration", "Windows", "Batch", "Relative Error"]
+    assert tuple(summary.first()) == (1e-9, 10, 3, 1.0, math.inf)
