@@ -188,3 +188,13 @@ def test_decoder_matches_grammar_on_random_lines(spark):
             assert len(r.features) == len(feats), repr(line)
             assert all(_same(a, b) for a, b in zip(r.features, feats)), repr(line)
     assert 0.2 * len(lines) < valid < 0.9 * len(lines)
+
+
+def test_long_sparse_lines_take_time_by_their_length(spark):
+    import time
+    n = 20_000
+    line = f"(1.0,({2 * n},[{','.join(str(2 * k) for k in range(n))}],[{','.join(f'{k}.5' for k in range(n))}]))"
+    start = time.monotonic()
+    row = with_decoded_point(spark.createDataFrame([(line,)], "line string")).first()
+    assert row.valid and row.features == [x for k in range(n) for x in (k + 0.5, 0.0)]
+    assert time.monotonic() - start < 30
