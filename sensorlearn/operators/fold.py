@@ -19,7 +19,7 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, stored_table
@@ -61,6 +61,12 @@ def flat(values: np.ndarray) -> np.ndarray:
     return np.ravel(values).astype(np.float64)
 
 
+def model_table(spark: SparkSession, model: pd.DataFrame, schema: str) -> DataFrame:
+    """``model`` as a DataFrame, whatever NumPy types its columns and arrays hold."""
+    plain = lambda v: None if v is pd.NA else v.tolist() if isinstance(v, (np.ndarray, np.generic)) else v
+    return spark.createDataFrame([tuple(map(plain, row)) for row in model.itertuples(index=False)], schema)
+
+
 def spread_total(own: DataFrame) -> Total:
     """Sums over the blocks of ``own``, a kept table with a partition for each."""
 
@@ -105,7 +111,7 @@ def fold_batches(points: DataFrame, batches: DataFrame, learner: Learner, state:
                    .sortWithinPartitions("block", "line_id").select("batch", "block", "label", "features").persist())
             state, model = learner.learn(state, batch, count, spread_total(own))
             own.unpersist()
-            chunks.append(spark.createDataFrame(model, learner.schema))
+            chunks.append(model_table(spark, model, learner.schema))
             at += 1
             continue
         end, rows = at, 0
@@ -120,7 +126,7 @@ def fold_batches(points: DataFrame, batches: DataFrame, learner: Learner, state:
             last = out.filter(F.col("batch") == steps[end - 1][0]).select("state").first()[0]
         else:
             models = pd.concat(run(iter(())))
-            out, last = spark.createDataFrame(models.drop(columns="state"), learner.schema), models["state"].iloc[-1]
+            out, last = model_table(spark, models.drop(columns="state"), learner.schema), models["state"].iloc[-1]
         state = np.array(last).reshape(np.shape(state))
         chunks.append(out.drop("state"))
         at = end

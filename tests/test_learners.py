@@ -108,6 +108,25 @@ def _batches(spark, rng, sizes, width):
 SIZES = {1: 3, 2: 0, 3: 90, 5: 2, 6: 40, 7: 0, 9: 1}
 
 
+@pytest.mark.parametrize("kind", ["logistic", "kmeans", "linear"])
+def test_large_batches_do_not_need_arrow(spark, kind):
+    from sensorlearn.operators.fold import fold_batches
+    from sensorlearn.operators.linear import OnlineLinearLearner
+    points, batches = _batches(spark, np.random.default_rng(4), {1: 90, 2: 3}, 3)
+    learner, start = {
+        "logistic": (lg.LogisticLearner(), np.array([0.1, 0.0, -0.1])),
+        "kmeans": (km.KMeansLearner(2), np.c_[np.zeros(2), np.random.default_rng(5).normal(size=(2, 3))]),
+        "linear": (OnlineLinearLearner(10, 0.01), np.zeros(5))}[kind]
+    before = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        rows = fold_batches(points, batches, learner, start, block_rows=30).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", before)
+    points_of = {b: sum(r["points"] for r in rows if r["batch"] == b) for b in (1, 2)}
+    assert points_of == {1: 90, 2: 3}
+
+
 @pytest.mark.parametrize("kind", ["logistic", "kmeans", "linear"])
 def test_fold_over_many_tasks(spark, kind):
     from sensorlearn.operators.fold import fold_batches
