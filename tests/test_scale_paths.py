@@ -56,6 +56,30 @@ def test_moments_flush_under_small_budget(spark):
     assert packed["b"] == pytest.approx(u.T @ u, rel=1e-12)
 
 
+def test_mixed_groups_make_one_matrix_each(spark, monkeypatch):
+    from sensorlearn.operators import moments
+    made = spark.sparkContext.accumulator(0)
+    partial = moments._partial_moments
+
+    def counted(*args):
+        def run(batches):
+            for batch in partial(*args)(batches):
+                made.add(batch.num_rows)
+                yield batch
+        return run
+    monkeypatch.setattr(moments, "_partial_moments", counted)
+    rng = np.random.default_rng(34)
+    groups = [f"g{k}" for k in range(40)]
+    pts = _points(spark, rng, groups, 12, 5).repartition(12)  # every partition has rows of nearly every group
+    got = {r.exp: unpack(r.dim, r.tri) for r in packed_moments(pts, ["exp", "w"]).collect()}
+    assert made.value == len(groups) == len(got)
+    u = np.array([[*r.features, 1.0, r.label] for r in pts.collect() if r.exp == "g7"])
+    assert got["g7"] == pytest.approx(u.T @ u, rel=1e-12)
+    monkeypatch.setattr(moments, "PART_NUMBERS", 20)
+    cut = {r.exp: unpack(r.dim, r.tri) for r in packed_moments(pts, ["exp", "w"]).collect()}
+    assert all(cut[g] == pytest.approx(got[g], rel=1e-12) for g in groups)
+
+
 def test_salted_join_equals_broadcast_join(spark):
     rng = np.random.default_rng(33)
     # One hot group holds most points.
