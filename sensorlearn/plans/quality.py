@@ -24,7 +24,7 @@ def dataset_profile(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kept).alias("points"),
         F.count_if(~kept).alias("bad"),
-        F.countDistinct("line").alias("distinct_lines"),
+        F.countDistinct(F.sha2("line", 256)).alias("distinct_lines"),  # long lines stay where they are
         F.count_if(kept & is_zero("label")).alias("zero_labels"),
         F.count_if(kept & has_nan("label", "features")).alias("nan_points"),
         F.min(F.when(real, F.col("label"))).alias("label_min"),

@@ -120,3 +120,14 @@ def test_large_plans_expand_in_pieces(spark):
                                   "iterations array<int>, step_from double, step_to double, step_by double, batch_fraction double")
     grid = parameter_grid(plans)
     assert grid.agg(F.count("*"), F.countDistinct("k"), F.min("k"), F.max("k"), F.max("s")).first()[:] == (250001, 250001, 0, 250000, 0.25)
+
+
+def test_profile_does_not_shuffle_whole_lines(spark):
+    from sensorlearn.plans.quality import dataset_profile
+    path = "exp_a/w_0003/pre_test/part-00000.txt"
+    lines = spark.createDataFrame([(k, path, k, text) for k, text in enumerate(["(1.0,[1.0,2.0,3.0])"] * 2 + ["no point", None])],
+                                  "line_id long, file_path string, line_no long, line string")
+    found = dataset_profile(lines)
+    dealt = [x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in x]
+    assert dealt and not any(", line#" in x for x in dealt)
+    assert found.select("lines", "points", "bad", "distinct_lines").first()[:] == (4, 2, 2, 2)
