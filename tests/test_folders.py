@@ -11,7 +11,7 @@ from sensorlearn.plans import online as on
 from sensorlearn.plans import study as st
 from sensorlearn.sources import datasets as ds
 from sensorlearn.sources import feeds as fd
-from sensorlearn.sources.sinks import write_files
+from sensorlearn.sources.sinks import take_place, write_files
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +108,19 @@ def test_infinite_errors(spark):
     for errors, mean in (([1.0, 3.0], 2.0), ([inf, -inf], inf), ([1.0, -inf], -inf), ([inf, nan], nan), ([None, 2.0], 2.0), ([None], None)):
         got = spark.createDataFrame([(e,) for e in errors], "re double").agg(mean_error("re").alias("m")).first().m
         assert got == mean or got != got and mean != mean
+
+
+def test_only_files_that_are_there_are_replaced():
+    there, calls = {"old"}, []
+
+    class Files:  # stands in for the file system and for its replacing rename
+        def exists(self, place):
+            return place in there
+
+        def rename(self, made, place, *replace):
+            calls.append((made, place, *replace))
+            return True
+
+    for place in ("old", "new"):
+        take_place(Files(), Files(), "made", place, "replace")
+    assert calls == [("made", "old", "replace"), ("made", "new")]
