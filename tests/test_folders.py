@@ -124,3 +124,15 @@ def test_only_files_that_are_there_are_replaced():
     for place in ("old", "new"):
         take_place(Files(), Files(), "made", place, "replace")
     assert calls == [("made", "old", "replace"), ("made", "new")]
+
+
+def test_small_files_are_written_by_all_tasks(spark, scratch):
+    sc = spark.sparkContext
+    sc.setJobGroup("small-files", "many small files")
+    try:
+        assert write_files(spark.range(40).selectExpr("concat('f', id, '/a.txt') AS file", "'x' AS line", "0 AS place"), scratch, "place") == 40
+        tracker = sc.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("small-files") for s in tracker.getJobInfo(job).stageIds]
+        assert tracker.getStageInfo(max(stages)).numTasks >= sc.defaultParallelism
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
