@@ -309,3 +309,18 @@ def test_readable_report_and_summary(spark):
     summary = st.study_summary(sweep.filter("k = 0"))
     assert summary.columns == ["Alpha", "Iteration", "Windows", "Batch", "Relative Error"]
     assert tuple(summary.first()) == (1e-9, 10, 3, 1.0, math.inf)
+
+
+def test_a_fit_goes_through_the_lines_twice(spark):
+    """Once to count the lines of every file, once to read the training points."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    rows = [(k, f"exp_a/w_0003/{role}/part-0", k, f"({k}.0,[1.0,2.0,{k}.0])") for role in (ds.TRAIN, ds.TEST) for k in range(20)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA).mapInPandas(counted, LINES_SCHEMA)
+    assert ex.linear_fit(lines).count() == 1
+    assert passed.value == 2 * len(rows)
